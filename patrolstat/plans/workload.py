@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patrolstat.functions.columns import elapsed_hours, local_year, ordinal_number, ratio, text_to_int
 from patrolstat.operators.intervals import events_in_intervals
@@ -30,6 +31,8 @@ from patrolstat.plans.staffing import (
     district_population_of,
     officers_per_capita_of,
 )
+from patrolstat.session import fresh_path
+from patrolstat.sources.files import read_headerless_csv, write_headerless_csv
 from patrolstat.sources.tables import Tables
 
 # ---------------------------------------------------------------- shift rows
@@ -497,3 +500,30 @@ def officer_model_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OFFICER_MODEL_PREVIEW_SQL = f"SELECT * FROM ({OFFICER_MODEL_TABLE_SQL}) ORDER BY officer_id LIMIT 5"
+
+
+FEATURE_SCHEMA = T.StructType(
+    [
+        T.StructField("officer_id", T.LongType()),
+        T.StructField("unit", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("hours_worked_by_oid_in_yr", T.DoubleType()),
+        T.StructField("total_num_shifts", T.LongType()),
+        T.StructField("case_counts_clean", T.LongType()),
+        T.StructField("race", T.StringType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("birth_year", T.IntegerType()),
+        T.StructField("allegation_count", T.LongType()),
+        T.StructField("trr_count", T.LongType()),
+    ]
+)
+
+
+def officer_feature_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the officer-year feature table as headerless CSV; return it read back by position."""
+    path = out_path or fresh_path(spark, "officer_features")
+    write_headerless_csv(officer_features_of(Tables(spark, data_dir)), path)
+    return read_headerless_csv(spark, path, FEATURE_SCHEMA)
+
+
+OFFICER_FEATURE_EXPORT_SQL = OFFICER_FEATURES_SQL
