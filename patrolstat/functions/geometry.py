@@ -85,6 +85,59 @@ def covers_point(polygon: Column | str, point: Column | str) -> Column:
     return F.when(pt.isNotNull() & px.isNotNull() & py.isNotNull(), inside)
 
 
+def part_edges(polygon: Column | str) -> Column:
+    """Edges of each part, all rings together: ``array<array<struct<ax, ay, bx, by>>>``.
+
+    Parity of ray crossings is taken over every ring of a part, so a part's
+    shell and holes can share one edge list.
+    """
+
+    def ring_edges(ring: Column) -> Column:
+        n = F.greatest(F.size(ring) - 1, F.lit(0))
+        return F.zip_with(
+            F.slice(ring, 1, n),
+            F.slice(ring, 2, n),
+            lambda a, b: F.struct(
+                a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")
+            ),
+        )
+
+    return F.transform(_col(polygon), lambda part: F.flatten(F.transform(part, ring_edges)))
+
+
+def edges_in_band(edges: Column, lo: Column, hi: Column) -> Column:
+    """Keep, per part, the edges whose y-range meets the band ``[lo, hi]``."""
+    return F.transform(
+        edges, lambda part: F.filter(part, lambda e: (F.greatest(e["ay"], e["by"]) >= lo) & (F.least(e["ay"], e["by"]) <= hi))
+    )
+
+
+def covers_point_by_edges(edges: Column | str, point: Column | str) -> Column:
+    """As :func:`covers_point`, from per-part edge lists (see :func:`part_edges`).
+
+    The edge lists may be cut to any horizontal band containing the point:
+    only edges spanning the point's y can be crossed by its ray or hold it.
+    """
+    pt = _col(point)
+    px, py = pt["x"], pt["y"]
+
+    def step(acc: Column, e: Column) -> Column:
+        ax, ay, bx, by = e["ax"], e["ay"], e["bx"], e["by"]
+        cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+        on_edge = (
+            (cross == 0)
+            & (px >= F.least(ax, bx))
+            & (px <= F.greatest(ax, bx))
+            & (py >= F.least(ay, by))
+            & (py <= F.greatest(ay, by))
+        )
+        crosses = ((ay <= py) & (py < by) & (cross > 0)) | ((by <= py) & (py < ay) & (cross < 0))
+        return F.when(on_edge, acc.bitwiseOR(F.lit(2))).when(crosses, acc.bitwiseXOR(F.lit(1))).otherwise(acc)
+
+    inside = F.exists(_col(edges), lambda part: F.aggregate(part, F.lit(0), step) != 0)
+    return F.when(pt.isNotNull() & px.isNotNull() & py.isNotNull(), inside)
+
+
 def bounding_box(polygon: Column | str) -> Column:
     """``struct<min_x, min_y, max_x, max_y>`` over every vertex."""
     verts = F.flatten(F.flatten(_col(polygon)))

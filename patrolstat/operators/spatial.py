@@ -6,7 +6,10 @@ Spark would compare every point with every polygon.  Instead:
 1. each polygon's bounding box is cut into square grid cells;
 2. each point computes the one cell it falls in (``floor(x / size)``);
 3. points and polygon cells are equi-joined on the cell, giving candidate
-   pairs, and the exact boundary-inclusive test runs only on those.
+   pairs, and the exact boundary-inclusive test runs only on those;
+4. the exact test reads only the polygon's edges that meet the point's grid
+   row (a horizontal band), since only edges spanning the point's y can be
+   crossed by its ray or hold the point.
 
 A point inside a polygon's box always falls in one of the box's cells, so
 no match is lost, and a point lies in exactly one cell, so no pair repeats.
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patrolstat.functions.geometry import bounding_box, covers_point
+from patrolstat.functions.geometry import bounding_box, covers_point_by_edges, edges_in_band, part_edges
 
 BROADCAST_CELL_LIMIT = 2_000_000
 BROADCAST_VERTEX_LIMIT = 4_000_000
@@ -97,6 +100,30 @@ def points_in_polygons(
     if n_cells <= BROADCAST_CELL_LIMIT:
         cells = F.broadcast(cells)
 
+    # Per polygon and grid row: only the edges that meet that row's band.  A
+    # point's ray and the edges it may lie on all span the point's y, so the
+    # band's edges decide the exact test.  The band is widened by a hair so
+    # that rounding in floor(y / size) cannot leave out an edge.
+    rows = shapes.select(
+        F.col(polygon_key).alias("__key"),
+        level.alias("__level"),
+        cell.alias("__size"),
+        F.floor(F.col("__box.min_y") / cell).alias("__y0"),
+        F.floor(F.col("__box.max_y") / cell).alias("__y1"),
+        part_edges(polygon_col).alias("__edges"),
+    ).select("__key", "__level", "__size", "__edges", F.explode(F.sequence("__y0", "__y1")).alias("__cy"))
+    pad = F.col("__size") * 1e-9
+    bands = rows.select(
+        "__key",
+        "__level",
+        "__cy",
+        edges_in_band(
+            F.col("__edges"), F.col("__cy") * F.col("__size") - pad, (F.col("__cy") + 1) * F.col("__size") + pad
+        ).alias("__edges"),
+    )
+    if (stats["vertices"] or 0) * 2 <= BROADCAST_VERTEX_LIMIT:
+        bands = F.broadcast(bands)
+
     pt = F.col(point_col)
     located = points.where(pt.isNotNull() & pt["x"].isNotNull() & pt["y"].isNotNull())
     levels = F.sequence(F.lit(0), F.lit(top_level))
@@ -106,12 +133,17 @@ def points_in_polygons(
             "__cy": F.floor(pt["y"] / (F.lit(size) * F.pow(F.lit(2.0), F.col("__level").cast("double")))),
         }
     )
-    candidates = located.join(cells, ["__level", "__cx", "__cy"]).drop("__level", "__cx", "__cy")
+    candidates = located.join(cells, ["__level", "__cx", "__cy"])
+    hits = (
+        candidates.join(bands, ["__key", "__level", "__cy"])
+        .where(covers_point_by_edges("__edges", point_col))
+        .drop("__level", "__cx", "__cy", "__edges")
+    )
 
-    exact = shapes.drop("__box").withColumn("__key", F.col(polygon_key))
+    attributes = polygons.where(F.col(polygon_col).isNotNull()).withColumn("__key", F.col(polygon_key))
     if (stats["vertices"] or 0) <= BROADCAST_VERTEX_LIMIT:
-        exact = F.broadcast(exact)
-    return candidates.join(exact, "__key").where(covers_point(polygon_col, point_col)).drop("__key")
+        attributes = F.broadcast(attributes)
+    return hits.join(attributes, "__key").drop("__key")
 
 
 def _level_expr(w, h, size: float, max_cells: int, top_level: int):
