@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patrolstat.functions.columns import ordinal_number, ratio, text_to_int
+from patrolstat.functions.columns import elapsed_hours, local_year, ordinal_number, ratio, text_to_int
 from patrolstat.functions.geometry import (
     SQ_METRES_PER_SQ_MILE,
     geojson_geometry,
@@ -44,13 +44,15 @@ from patrolstat.sources.tables import Tables
 # ------------------------------------------------------- complaints in areas
 
 
-def complaints_in_areas_of(t: Tables, area_types: list[str] | None = None) -> DataFrame:
+def complaints_in_areas_of(
+    t: Tables, area_types: list[str] | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     areas = t.areas.select(F.col("id").alias("area_id"), "area_type", "polygon")
     if area_types is not None:
         areas = areas.where(F.col("area_type").isin(area_types))
-    points = t.allegations.select("crid", "point")
+    points = t.allegations.select("crid", "point", *extra)
     pairs = points_in_polygons(points, areas, "point", "polygon", "area_id")
-    return pairs.select("crid", "area_id", "area_type")
+    return pairs.select("crid", "area_id", "area_type", *extra)
 
 
 def complaints_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +152,72 @@ SELECT *, CAST(row_number() OVER (ORDER BY avg_hr_per_person_yr DESC NULLS LAST,
 FROM ({DISTRICT_COMPLAINT_RATE_SQL}) ORDER BY rank LIMIT 5
 """
 
+def district_complaint_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per district and local year beside that year's on-duty hours.
+
+    The all-years rate compares complaints of every year with mean yearly
+    hours; this view aligns them year by year.  A complaint counts in the
+    local (city time) year of its incident; complaints without a time are
+    left out.  Hours are on-duty shift hours of the district's unit number
+    in that year.  Rows need both complaints and hours in the year.
+    """
+    t = Tables(spark, data_dir)
+    hits = complaints_in_areas_of(t, [DISTRICT_TYPE], extra=("incident_date",)).where(
+        F.col("incident_date").isNotNull()
+    )
+    districts = district_population_of(t).select("area_id", F.col("unit_num").alias("unit"), "population")
+    counts = (
+        hits.join(districts.select("area_id", "unit").distinct(), "area_id")
+        .groupBy("unit", local_year("incident_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("allegation_cnt"))
+    )
+    hours = (
+        t.attendance.where(F.col("present_for_duty"))
+        .select(
+            text_to_int("unit").alias("unit"),
+            local_year("start_timestamp").alias("year"),
+            elapsed_hours("start_timestamp", "end_timestamp").alias("h"),
+        )
+        .groupBy("unit", "year")
+        .agg(F.sum("h").alias("on_duty_hours"))
+    )
+    pop = districts.groupBy("unit").agg(F.max("population").alias("population"))
+    return (
+        counts.join(hours, ["unit", "year"])
+        .join(pop, "unit")
+        .select(
+            "unit",
+            "year",
+            F.col("allegation_cnt").cast("long").alias("allegation_cnt"),
+            "population",
+            "on_duty_hours",
+            ratio("population", "allegation_cnt").alias("person_per_alleg"),
+            ratio("on_duty_hours", "population").alias("hours_per_person"),
+            ratio("allegation_cnt", "on_duty_hours").alias("alleg_per_duty_hour"),
+        )
+    )
+
+
+DISTRICT_COMPLAINT_RATE_BY_YEAR_SQL = f"""
+WITH hits AS ({_pip_sql(
+    "SELECT crid, incident_date, point.x AS px, point.y AS py FROM allegations WHERE incident_date IS NOT NULL",
+    "SELECT * FROM areas WHERE area_type = 'police-districts'")}),
+dp AS (SELECT DISTINCT area_id, unit_num, population FROM ({DISTRICT_POPULATION_SQL})),
+c AS (SELECT d.unit_num AS unit, CAST(year(timezone('America/Chicago', hits.incident_date)) AS INTEGER) AS year,
+             count(*) AS allegation_cnt
+      FROM hits JOIN (SELECT DISTINCT area_id, unit_num FROM dp) d ON d.area_id = hits.area_id GROUP BY ALL),
+h AS (SELECT TRY_CAST(unit AS INTEGER) AS unit,
+             CAST(year(timezone('America/Chicago', start_timestamp)) AS INTEGER) AS year,
+             sum(CAST(epoch_us(end_timestamp) - epoch_us(start_timestamp) AS DOUBLE) / 3600000000.0) AS on_duty_hours
+      FROM attendance WHERE present_for_duty GROUP BY ALL),
+p AS (SELECT unit_num AS unit, max(population) AS population FROM dp GROUP BY unit_num)
+SELECT c.unit, c.year, c.allegation_cnt, p.population, h.on_duty_hours,
+       p.population::DOUBLE / c.allegation_cnt AS person_per_alleg,
+       h.on_duty_hours / p.population AS hours_per_person,
+       c.allegation_cnt / h.on_duty_hours AS alleg_per_duty_hour
+FROM c JOIN h ON h.unit = c.unit AND h.year = c.year JOIN p ON p.unit = c.unit
+"""
+
 # ------------------------------------------------------------------ GeoJSON
 
 

@@ -20,6 +20,7 @@ CASES = [
     (g.complaints_in_areas, g.COMPLAINTS_IN_AREAS_SQL),
     (g.district_complaint_rate, g.DISTRICT_COMPLAINT_RATE_SQL),
     (g.top_complaint_districts, g.TOP_COMPLAINT_DISTRICTS_SQL),
+    (g.district_complaint_rate_by_year, g.DISTRICT_COMPLAINT_RATE_BY_YEAR_SQL),
 ]
 
 
