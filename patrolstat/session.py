@@ -29,7 +29,14 @@ def build_session(
     AQE is on so that shuffle partitions coalesce and skewed join
     partitions split at run time; the session time zone is pinned to UTC
     so that displayed instants are unambiguous (the jobs themselves do not
-    depend on it).
+    depend on it).  Streaming state lives in RocksDB, on local disk with
+    checkpointed snapshots, so state that grows with the data (complaint
+    ids already delivered, running totals per officer) is not bounded by
+    executor memory.
+
+    On a cluster, pass a ``shuffle_partitions`` sized for the largest
+    shuffle (AQE coalesces small ones) and set ``spark.checkpoint.dir`` to
+    shared storage.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -41,6 +48,10 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
