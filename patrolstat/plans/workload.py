@@ -135,6 +135,20 @@ def officer_hours_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(yearly, "hours_worked_by_oid_in_yr", bins=30)
 
 
+OFFICER_HOURS_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT hours_worked_by_oid_in_yr AS v FROM ({OFFICER_YEARLY_HOURS_SQL})
+           WHERE hours_worked_by_oid_in_yr IS NOT NULL),
+r0 AS (SELECT min(v) AS a, max(v) AS b FROM v),
+r AS (SELECT CASE WHEN a = b THEN a - 0.5 ELSE a END AS lo0, CASE WHEN a = b THEN b + 0.5 ELSE b END AS hi0 FROM r0),
+c AS (SELECT least(CAST(floor((v.v - r.lo0) / ((r.hi0 - r.lo0) / 30.0)) AS INTEGER) + 1, 30) AS bin, count(*) AS n
+      FROM v, r GROUP BY 1),
+g AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, 31) t(i))
+SELECT g.bin, r.lo0 + (g.bin - 1) * ((r.hi0 - r.lo0) / 30.0) AS lo, r.lo0 + g.bin * ((r.hi0 - r.lo0) / 30.0) AS hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM g CROSS JOIN r LEFT JOIN c ON c.bin = g.bin
+"""
+
+
 # ------------------------------------------------------- district-level hours
 
 

@@ -20,6 +20,7 @@ CASES = [
     (w.officer_nonnull_counts, w.OFFICER_NONNULL_COUNTS_SQL),
     (w.officer_model_table, w.OFFICER_MODEL_TABLE_SQL),
     (w.officer_model_preview, w.OFFICER_MODEL_PREVIEW_SQL),
+    (w.officer_hours_histogram, w.OFFICER_HOURS_HISTOGRAM_SQL),
 ]
 
 
