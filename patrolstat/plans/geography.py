@@ -60,7 +60,7 @@ def complaints_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return complaints_in_areas_of(Tables(spark, data_dir))
 
 
-def _pip_sql(points: str, areas: str) -> str:
+def point_in_polygon_sql(points: str, areas: str) -> str:
     """Brute-force point-in-polygon over unnested edges (DuckDB)."""
     return f"""
 WITH pts AS (
@@ -96,7 +96,7 @@ SELECT p.*, h.area_id, h.area_type FROM hit h JOIN pts p ON p.rid = h.rid
 
 
 COMPLAINTS_IN_AREAS_SQL = f"""
-SELECT crid, area_id, area_type FROM ({_pip_sql(
+SELECT crid, area_id, area_type FROM ({point_in_polygon_sql(
     "SELECT crid, point.x AS px, point.y AS py FROM allegations", "SELECT * FROM areas")})
 """
 
@@ -127,7 +127,7 @@ def district_complaint_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTRICT_COMPLAINT_RATE_SQL = f"""
-WITH hits AS ({_pip_sql(
+WITH hits AS ({point_in_polygon_sql(
     "SELECT crid, point.x AS px, point.y AS py FROM allegations",
     "SELECT * FROM areas WHERE area_type = 'police-districts'")}),
 dp AS (SELECT DISTINCT area_id, unit_num FROM ({DISTRICT_POPULATION_SQL})),
@@ -199,7 +199,7 @@ def district_complaint_rate_by_year(spark: SparkSession, data_dir: str) -> DataF
 
 
 DISTRICT_COMPLAINT_RATE_BY_YEAR_SQL = f"""
-WITH hits AS ({_pip_sql(
+WITH hits AS ({point_in_polygon_sql(
     "SELECT crid, incident_date, point.x AS px, point.y AS py FROM allegations WHERE incident_date IS NOT NULL",
     "SELECT * FROM areas WHERE area_type = 'police-districts'")}),
 dp AS (SELECT DISTINCT area_id, unit_num, population FROM ({DISTRICT_POPULATION_SQL})),

@@ -30,10 +30,11 @@ from patrolstat.functions.columns import (
     elapsed_hours,
     local_date,
     local_year,
-    ordinal_number,
 )
 from patrolstat.operators.spatial import points_in_polygons
+from patrolstat.plans.geography import point_in_polygon_sql
 from patrolstat.plans.staffing import DISTRICT_TYPE, district_units
+from patrolstat.plans.workload import OFFICER_YEARLY_HOURS_SQL
 from patrolstat.session import fresh_path
 from patrolstat.sources.tables import Tables
 from patrolstat.streaming.sinks import UpdatedRowsSink, stream_table
@@ -211,3 +212,18 @@ def run_daily_on_duty(
 def attendance_stream_daily_on_duty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per local day and district, on-duty hours of days closed by the watermark."""
     return run_daily_on_duty(spark, data_dir, fresh_path(spark, "stream_daily_on_duty"))
+
+
+# Final results over the whole input, stated as batch SQL (DuckDB).
+ATTENDANCE_STREAM_OFFICER_HOURS_SQL = OFFICER_YEARLY_HOURS_SQL
+
+COMPLAINT_STREAM_DISTRICT_COUNTS_SQL = f"""
+SELECT a.name, count(*) AS allegation_cnt
+FROM ({point_in_polygon_sql(
+    "SELECT crid, point.x AS px, point.y AS py FROM allegations",
+    "SELECT * FROM areas WHERE area_type = 'police-districts'")}) h
+JOIN areas a ON a.id = h.area_id GROUP BY a.name
+"""
+
+# Rows equal in crid are copies, so the distinct rows are one per complaint.
+ALLEGATION_STREAM_DEDUPE_SQL = "SELECT DISTINCT crid, incident_date, point FROM allegations"

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from patrolstat.functions.geometry import (
-    covers_point,
     geojson_text,
     planar_area,
     project_equal_area,

@@ -107,3 +107,13 @@ def test_local_day_start_is_midnight(spark):
     # 07:30 UTC on 14 March 2021 is 01:30 CST, so the local day began at 06:00 UTC;
     # 04:59:59 UTC on 1 July is 23:59:59 CDT on 30 June, whose day began at 05:00 UTC.
     assert got == [1615701600, 1625029200]
+
+
+def test_stream_results_match_sql(spark, mid_dir):
+    from tests.oracle import check_against_sql
+
+    check_against_sql(jobs.attendance_stream_officer_hours(spark, mid_dir), mid_dir,
+                      jobs.ATTENDANCE_STREAM_OFFICER_HOURS_SQL)
+    check_against_sql(jobs.complaint_stream_district_counts(spark, mid_dir), mid_dir,
+                      jobs.COMPLAINT_STREAM_DISTRICT_COUNTS_SQL)
+    check_against_sql(jobs.allegation_stream_dedupe(spark, mid_dir), mid_dir, jobs.ALLEGATION_STREAM_DEDUPE_SQL)
