@@ -176,6 +176,31 @@ def geojson_text(polygon: Column | str, digits: int | None = None) -> Column:
     return F.to_json(geojson_geometry(polygon, digits))
 
 
+def multipolygon_from_geojson(text: Column | str) -> Column:
+    """Parse GeoJSON ``MultiPolygon`` or ``Polygon`` text into the nested point layout.
+
+    A ``Polygon`` becomes a one-part multipolygon; any other geometry type,
+    and null text, give null.
+    """
+    t = _col(text)
+    nested4 = "array<array<array<array<double>>>>"
+    nested3 = "array<array<array<double>>>"
+    kind = F.get_json_object(t, "$.type")
+    coords = F.get_json_object(t, "$.coordinates")
+
+    def to_points(parts: Column) -> Column:
+        return F.transform(
+            parts,
+            lambda part: F.transform(
+                part, lambda ring: F.transform(ring, lambda xy: F.struct(xy[0].alias("x"), xy[1].alias("y")))
+            ),
+        )
+
+    multi = to_points(F.from_json(coords, nested4))
+    single = to_points(F.array(F.from_json(coords, nested3)))
+    return F.when(kind == "MultiPolygon", multi).when(kind == "Polygon", single)
+
+
 # -------------------------------------------------------------------- area
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from patrolstat.functions.geometry import (
     geojson_text,
+    multipolygon_from_geojson,
     planar_area,
     project_equal_area,
     project_gauss_kruger,
@@ -200,3 +201,18 @@ def test_presence_summary_single_row_has_null_deviation(spark):
     df = spark.createDataFrame([(2.0, 10.0, 0.2)], "avg_o_per_sqmi_ea_day double, pop_per_sqmi double, chance_in_same_spot double")
     r = g.presence_summary_of(df).first()
     assert r.sd_o_density is None and r.sd_chance is None and r.residents_per_officer_density == 5.0
+
+
+def test_geojson_round_trip_is_exact(spark, mid_dir):
+    areas = g.area_geojson(spark, mid_dir).select("id", multipolygon_from_geojson("geojson").alias("back"))
+    stored = g.Tables(spark, mid_dir).areas.select("id", "polygon")
+    rows = areas.join(stored, "id").collect()
+    assert rows and all(r.back == r.polygon for r in rows)
+    assert any(r.polygon is None for r in rows)
+
+
+def test_polygon_geojson_parses_as_one_part(spark):
+    text = '{"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}'
+    df = spark.createDataFrame([(text,), ('{"type": "Point", "coordinates": [1, 2]}',)], "t string")
+    got = [r.p for r in df.select(multipolygon_from_geojson("t").alias("p")).collect()]
+    assert len(got[0]) == 1 and got[0][0][0][1].x == 1.0 and got[1] is None
