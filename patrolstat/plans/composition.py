@@ -57,11 +57,12 @@ OFFICER_TO_RESIDENT_RACE = {
 }
 
 
-def _officer_race_pct(t: Tables, resigned: bool) -> DataFrame:
+def _officer_race_pct(t: Tables, resigned: bool, max_unit_id: int = DISTRICT_UNIT_ID_LIMIT) -> DataFrame:
+    """Race percentages of counted officers per unit with id below ``max_unit_id``."""
     status = F.col("resignation_date").isNotNull() if resigned else F.col("resignation_date").isNull()
     units = t.police_units.select(F.col("id").alias("unit_id"), "description")
     counted = (
-        t.officers.where(status & (F.col("last_unit_id") < DISTRICT_UNIT_ID_LIMIT))
+        t.officers.where(status & (F.col("last_unit_id") < max_unit_id))
         .select(F.col("last_unit_id").alias("unit_id"), "race")
         .join(units.select("unit_id"), "unit_id")
     )
@@ -247,15 +248,19 @@ ORDER BY d.name COLLATE "C", r.race COLLATE "C"
 """
 
 
-def district_feature_collection_of(t: Tables) -> DataFrame:
+def district_feature_collection_of(t: Tables, one_per_district: bool = False) -> DataFrame:
     """One row: a GeoJSON FeatureCollection of district race and staffing features.
 
-    One feature per officer race row of a staffed district, so a district
-    repeats once per race row.  The document's size is bounded by the
-    number of districts times the race vocabulary, independent of the fact
-    tables, which is what makes gathering it into one value safe.
+    By default there is one feature per officer race row of a staffed
+    district, so a district repeats once per race row (every copy carries
+    the same properties); ``one_per_district`` keeps one feature per
+    district.  The document's size is bounded by the number of districts
+    times the race vocabulary, independent of the fact tables, which is what
+    makes gathering it into one value safe.
     """
     race_rows = officer_race_pct_of(t).select("unit_id", "race")
+    if one_per_district:
+        race_rows = race_rows.groupBy("unit_id").agg(F.min("race").alias("race"))
     shapes = (
         t.areas.where(F.col("area_type") == DISTRICT_TYPE)
         .select(ordinal_number("name").alias("n"), "polygon")

@@ -72,3 +72,18 @@ def test_district_map_document(spark, mid_dir):
         for k in keys[2:]:
             v = f["properties"][k]
             assert v is None or round(v, 2) == v
+
+
+def test_map_document_one_feature_per_district(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    doc = json.loads(c.district_feature_collection_of(t, one_per_district=True).first().data_geometry)
+    staffed = {r.unit_id for r in staffing.officers_per_capita_of(t, with_polygon=False).collect()}
+    units = {r.unit_id for r in c.officer_race_geometry_of(t).collect()} & staffed
+    assert len(doc["features"]) == len(units)
+    assert len({f["properties"]["name"] for f in doc["features"]}) == len(units)
+
+
+def test_unit_cutoff_is_a_parameter(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    few = {r.unit_id for r in c._officer_race_pct(t, resigned=True, max_unit_id=10).collect()}
+    assert few and max(few) < 10
