@@ -204,23 +204,28 @@ FROM l JOIN a ON a.crid = l.allegation_id
 def profile_table(df: DataFrame, name: str) -> DataFrame:
     """One row per column: table-level counts and the column's null count.
 
-    One aggregation pass counts rows and nulls; a distinct pass counts whole
-    distinct rows.  Both are plain aggregations, so map-side combining keeps
-    them cheap on large tables.
+    A single grouping by every column (map-side combined, like ``distinct``)
+    yields all figures at once: the number of groups is the number of
+    distinct rows, the sum of group sizes is the row count, and each
+    column's null count is the size of the groups where it is null.
     """
     cols = df.columns
-    counts = df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"null_{i}") for i, c in enumerate(cols)],
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
+    counts = groups.agg(
+        F.sum("__n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_rows"),
+        *[
+            F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), F.col("__n"))), F.lit(0)).alias(f"null_{i}")
+            for i, c in enumerate(cols)
+        ],
     )
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
     per_column = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"null_{i}").alias("n_null")) for i, c in enumerate(cols)]
     )
     return counts.select(
         F.lit(name).alias("table_name"),
-        "n_rows",
-        distinct_rows.scalar().alias("n_distinct_rows"),
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.col("n_distinct_rows").cast("long"),
         F.lit(len(cols)).alias("n_columns"),
         F.inline(per_column),
     ).select("table_name", "column_name", "n_rows", "n_distinct_rows", "n_columns", "n_null")
