@@ -76,10 +76,10 @@ def officer_hours_stream(rows: DataFrame) -> DataFrame:
 
 
 def run_officer_hours(
-    spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = 1, compact_every: int = 50
 ) -> DataFrame:
     """Consume the attendance available now into ``out_dir``; return the result table."""
-    sink = UpdatedRowsSink(f"{out_dir}/result", OFFICER_HOURS_KEYS)
+    sink = UpdatedRowsSink(f"{out_dir}/result", OFFICER_HOURS_KEYS, OFFICER_HOURS_SCHEMA, compact_every)
     stream = officer_hours_stream(stream_table(spark, data_dir, "attendance", files_per_batch))
     query = (
         stream.writeStream.outputMode("update")
@@ -89,7 +89,7 @@ def run_officer_hours(
         .start()
     )
     _run(query)
-    return sink.result(spark, OFFICER_HOURS_SCHEMA)
+    return sink.result(spark)
 
 
 def attendance_stream_officer_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +110,9 @@ def district_complaint_stream(complaints: DataFrame, areas: DataFrame) -> DataFr
 
 
 def run_district_complaint_counts(
-    spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = 1, compact_every: int = 50
 ) -> DataFrame:
-    sink = UpdatedRowsSink(f"{out_dir}/result", ["name"])
+    sink = UpdatedRowsSink(f"{out_dir}/result", ["name"], DISTRICT_COUNT_SCHEMA, compact_every)
     areas = Tables(spark, data_dir).areas
     stream = district_complaint_stream(stream_table(spark, data_dir, "allegations", files_per_batch), areas)
     query = (
@@ -123,7 +123,7 @@ def run_district_complaint_counts(
         .start()
     )
     _run(query)
-    return sink.result(spark, DISTRICT_COUNT_SCHEMA)
+    return sink.result(spark)
 
 
 def complaint_stream_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,45 +42,78 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 class UpdatedRowsSink:
-    """``foreachBatch`` target that records updated aggregate rows per batch."""
+    """``foreachBatch`` target that records updated aggregate rows per batch.
 
-    def __init__(self, root: str, keys: Sequence[str]):
+    Every ``compact_every`` batches the sink also writes a snapshot holding
+    the latest row of every key, so readers combine the newest snapshot
+    with the batches after it instead of the whole history.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], schema: T.StructType, compact_every: int = 50):
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.schema = schema
+        self.compact_every = compact_every
 
-    def _committed(self, spark: SparkSession) -> DataFrame | None:
+    def _records(self, spark: SparkSession, kind: str) -> DataFrame | None:
         try:
-            return spark.read.schema("batch_id long, path string").json(f"{self.root}/commits/*")
+            return spark.read.schema("batch_id long, path string").json(f"{self.root}/{kind}/*")
         except AnalysisException:
             return None
 
     def _is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        commits = self._committed(spark)
+        commits = self._records(spark, "commits")
         return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
 
+    def _record(self, spark: SparkSession, kind: str, batch_id: int, path: str) -> None:
+        record = spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{kind}/{batch_id}-{uuid.uuid4().hex[:8]}")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if self._is_committed(spark, batch_id):
             return
         path = f"{self.root}/batches/{batch_id}-{uuid.uuid4().hex[:12]}"
         batch.withColumn("__batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
-        record = spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{batch_id}-{uuid.uuid4().hex[:8]}")
+        self._record(spark, "commits", batch_id, path)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(spark, batch_id)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the latest row of every key as of ``batch_id`` as a snapshot."""
+        path = f"{self.root}/snapshots/{batch_id}-{uuid.uuid4().hex[:12]}"
+        latest = self._latest(spark, upto=batch_id)
+        if latest is None:
+            return
+        latest.withColumn("__batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
+        self._record(spark, "snapshot_commits", batch_id, path)
 
-    def result(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Latest committed row of every key."""
-        commits = self._committed(spark)
+    def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        commits = self._records(spark, "commits")
         if commits is None:
-            return spark.createDataFrame([], schema)
-        first_commit = commits.groupBy("batch_id").agg(F.min("path").alias("path"))
-        paths = [r.path for r in first_commit.collect()]
+            return None
+        if upto is not None:
+            commits = commits.where(F.col("batch_id") <= upto)
+        snaps = self._records(spark, "snapshot_commits")
+        base_batch, paths = -1, []
+        if snaps is not None:
+            if upto is not None:
+                snaps = snaps.where(F.col("batch_id") <= upto)
+            newest = snaps.orderBy(F.col("batch_id").desc(), F.col("path")).limit(1).collect()
+            if newest:
+                base_batch, paths = newest[0].batch_id, [newest[0].path]
+        later = commits.where(F.col("batch_id") > base_batch).groupBy("batch_id").agg(F.min("path").alias("path"))
+        paths += [r.path for r in later.collect()]
         if not paths:
-            return spark.createDataFrame([], schema)
+            return None
         rows = spark.read.parquet(*paths)
-        value_cols = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*value_cols), F.col("__batch_id")).alias("__v")
-        )
+        value_cols = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*value_cols), F.col("__batch_id")).alias("__v"))
         return latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in value_cols]).select(
-            *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         )
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Latest committed row of every key."""
+        latest = self._latest(spark)
+        return latest if latest is not None else spark.createDataFrame([], self.schema)

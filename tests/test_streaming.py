@@ -42,6 +42,20 @@ def test_officer_hours_stream_survives_restart(spark, odd_dir, tmp_path):
     assert_same_rows(spark_rows(jobs.run_officer_hours(spark, src, out)), spark_rows(want))
 
 
+def test_officer_hours_with_snapshots_every_batch(spark, odd_dir, tmp_path):
+    src = str(tmp_path / "src")
+    out = str(tmp_path / "out")
+    write = _chunked_copy(spark, odd_dir, src, "attendance", "unit")
+    write(0)
+    write(1)
+    jobs.run_officer_hours(spark, src, out, compact_every=1)
+    write(2)
+    final = jobs.run_officer_hours(spark, src, out, compact_every=1)
+    assert os.path.isdir(os.path.join(out, "result", "snapshots"))
+    want = workload.officer_yearly_hours_of(Tables(spark, odd_dir))
+    assert_same_rows(spark_rows(final), spark_rows(want))
+
+
 def test_district_counts_stream_survives_restart(spark, odd_dir, tmp_path):
     src = str(tmp_path / "src")
     out = str(tmp_path / "out")
