@@ -352,6 +352,55 @@ def project_gauss_kruger(polygon: Column | str) -> Column:
     return out
 
 
+def densify_geodesic(polygon: Column | str, pieces: int = 4) -> Column:
+    """Insert ``pieces - 1`` points inside every edge, along the edge's geodesic.
+
+    Points are placed on the great circle through the edge's end points on
+    the auxiliary sphere of reduced latitude, the sphere on which ellipsoid
+    geodesics are great circles (up to an O(f) shift in longitude that is
+    far below a millimetre for short edges).  Planar measures of the
+    densified ring then follow geodesic edges closely after projection.
+    """
+    _, f, _ = _ellipsoid(WGS84_A, WGS84_INV_F)
+    deg = math.pi / 180.0
+
+    def unit(p: Column) -> Column:
+        beta = F.atan((1.0 - f) * F.tan(p["y"] * deg))
+        lam = p["x"] * deg
+        return F.struct(
+            (F.cos(beta) * F.cos(lam)).alias("u"),
+            (F.cos(beta) * F.sin(lam)).alias("v"),
+            F.sin(beta).alias("w"),
+        )
+
+    def between(a: Column, b: Column, t: float) -> Column:
+        ua, ub = unit(a), unit(b)
+        u = ua["u"] * (1.0 - t) + ub["u"] * t
+        v = ua["v"] * (1.0 - t) + ub["v"] * t
+        w = ua["w"] * (1.0 - t) + ub["w"] * t
+        beta = F.atan2(w, F.sqrt(u * u + v * v))
+        lam = F.atan2(v, u)
+        # Keep the longitude on the same branch as the edge's start.
+        lon = lam / deg
+        lon = lon + F.lit(360.0) * F.round((a["x"] - lon) / 360.0)
+        return F.struct(lon.alias("x"), (F.atan(F.tan(beta) / (1.0 - f)) / deg).alias("y"))
+
+    def ring_dense(ring: Column) -> Column:
+        n = F.greatest(F.size(ring) - 1, F.lit(0))
+        per_edge = F.zip_with(
+            F.slice(ring, 1, n),
+            F.slice(ring, 2, n),
+            lambda a, b: F.array(
+                F.struct(a["x"].alias("x"), a["y"].alias("y")),
+                *[between(a, b, k / pieces) for k in range(1, pieces)],
+            ),
+        )
+        last = F.slice(ring, -1, 1)
+        return F.when(F.size(ring) > 1, F.concat(F.flatten(per_edge), last)).otherwise(ring)
+
+    return F.transform(_col(polygon), lambda part: F.transform(part, ring_dense))
+
+
 def project_equal_area(polygon: Column | str) -> Column:
     """Lambert cylindrical equal-area projection on the WGS 84 ellipsoid (metres).
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from patrolstat.functions.columns import elapsed_hours, local_year, ordinal_number, ratio, text_to_int
 from patrolstat.functions.geometry import (
     SQ_METRES_PER_SQ_MILE,
+    densify_geodesic,
     geojson_geometry,
     geojson_text,
     planar_area,
@@ -280,12 +281,22 @@ def district_area_sqmi(spark: SparkSession, data_dir: str) -> DataFrame:
     return district_area_sqmi_of(Tables(spark, data_dir))
 
 
+GEODESIC_PIECES = 32
+
+
 def district_area_equal_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True district area in square miles on the WGS 84 ellipsoid."""
+    """True district area in square miles on the WGS 84 ellipsoid, edges as geodesics.
+
+    Each edge is densified along its geodesic, projected with an
+    equal-area projection, and measured with the shoelace sum; the error
+    left by the straight projected pieces falls with the square of their
+    number (about 1e-9 of the area at 32 pieces per edge for districts).
+    """
     d = Tables(spark, data_dir).areas.where(
         (F.col("area_type") == DISTRICT_TYPE) & F.col("polygon").isNotNull()
     )
-    area = planar_area(project_equal_area("polygon")) / F.lit(SQ_METRES_PER_SQ_MILE)
+    dense = densify_geodesic("polygon", GEODESIC_PIECES)
+    area = planar_area(project_equal_area(dense)) / F.lit(SQ_METRES_PER_SQ_MILE)
     return d.select("name", area.alias("area_sqmi"))
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patrolstat.functions.geometry import (
+    densify_geodesic,
     geojson_text,
     multipolygon_from_geojson,
     planar_area,
@@ -216,3 +217,17 @@ def test_polygon_geojson_parses_as_one_part(spark):
     df = spark.createDataFrame([(text,), ('{"type": "Point", "coordinates": [1, 2]}',)], "t string")
     got = [r.p for r in df.select(multipolygon_from_geojson("t").alias("p")).collect()]
     assert len(got[0]) == 1 and got[0][0][0][1].x == 1.0 and got[1] is None
+
+
+def test_geodesic_densification_converges(spark):
+    # A made-up 0.2 x 0.2 degree quadrilateral with slanted edges near the city.
+    ring = [(-87.8, 41.8), (-87.6, 41.82), (-87.61, 42.0), (-87.79, 41.99), (-87.8, 41.8)]
+    df = spark.createDataFrame([(_poly([ring]),)], f"polygon {MULTIPOLYGON.simpleString()}")
+    areas = df.select(
+        *[planar_area(project_equal_area(densify_geodesic("polygon", k))).alias(f"a{k}") for k in (1, 8, 32, 128)]
+    ).first()
+    # The remaining error shrinks with the square of the number of pieces.
+    assert abs(areas.a32 - areas.a128) < abs(areas.a8 - areas.a128) / 10
+    assert abs(areas.a32 - areas.a128) / areas.a128 < 1e-8
+    # Densifying keeps the vertices: one piece changes nothing.
+    assert areas.a1 == df.select(planar_area(project_equal_area("polygon"))).first()[0]
