@@ -290,7 +290,8 @@ def district_area_equal_area(spark: SparkSession, data_dir: str) -> DataFrame:
     Each edge is densified along its geodesic, projected with an
     equal-area projection, and measured with the shoelace sum; the error
     left by the straight projected pieces falls with the square of their
-    number (about 1e-9 of the area at 32 pieces per edge for districts).
+    number and of the edge length (about 2e-8 of the area at 32 pieces for
+    0.2-degree edges, far less for the short edges of district outlines).
     """
     d = Tables(spark, data_dir).areas.where(
         (F.col("area_type") == DISTRICT_TYPE) & F.col("polygon").isNotNull()

@@ -226,8 +226,13 @@ def test_geodesic_densification_converges(spark):
     areas = df.select(
         *[planar_area(project_equal_area(densify_geodesic("polygon", k))).alias(f"a{k}") for k in (1, 8, 32, 128)]
     ).first()
-    # The remaining error shrinks with the square of the number of pieces.
-    assert abs(areas.a32 - areas.a128) < abs(areas.a8 - areas.a128) / 10
-    assert abs(areas.a32 - areas.a128) / areas.a128 < 1e-8
+    # The remaining error shrinks with the square of the number of pieces:
+    # four times the pieces leave about a sixteenth of the error.
+    ratio = abs(areas.a8 - areas.a128) / abs(areas.a32 - areas.a128)
+    assert 10 < ratio < 25
+    # At 32 pieces per 0.2-degree edge the area is within 1e-7 of converged.
+    assert abs(areas.a32 - areas.a128) / areas.a128 < 1e-7
+    # Straight projected edges alone are off by far more (about 2e-5 here).
+    assert abs(areas.a1 - areas.a128) / areas.a128 > 1e-6
     # Densifying keeps the vertices: one piece changes nothing.
     assert areas.a1 == df.select(planar_area(project_equal_area("polygon"))).first()[0]
