@@ -364,35 +364,41 @@ def densify_geodesic(polygon: Column | str, pieces: int = 4) -> Column:
     _, f, _ = _ellipsoid(WGS84_A, WGS84_INV_F)
     deg = math.pi / 180.0
 
-    def unit(p: Column) -> Column:
+    def with_unit(p: Column) -> Column:
+        # The vertex with its unit vector on the reduced-latitude sphere.
         beta = F.atan((1.0 - f) * F.tan(p["y"] * deg))
         lam = p["x"] * deg
         return F.struct(
+            p["x"].alias("x"),
+            p["y"].alias("y"),
             (F.cos(beta) * F.cos(lam)).alias("u"),
             (F.cos(beta) * F.sin(lam)).alias("v"),
             F.sin(beta).alias("w"),
         )
 
-    def between(a: Column, b: Column, t: float) -> Column:
-        ua, ub = unit(a), unit(b)
-        u = ua["u"] * (1.0 - t) + ub["u"] * t
-        v = ua["v"] * (1.0 - t) + ub["v"] * t
-        w = ua["w"] * (1.0 - t) + ub["w"] * t
+    def between(a: Column, b: Column, t: Column) -> Column:
+        u = a["u"] + (b["u"] - a["u"]) * t
+        v = a["v"] + (b["v"] - a["v"]) * t
+        w = a["w"] + (b["w"] - a["w"]) * t
         beta = F.atan2(w, F.sqrt(u * u + v * v))
-        lam = F.atan2(v, u)
         # Keep the longitude on the same branch as the edge's start.
-        lon = lam / deg
+        lon = F.atan2(v, u) / deg
         lon = lon + F.lit(360.0) * F.round((a["x"] - lon) / 360.0)
         return F.struct(lon.alias("x"), (F.atan(F.tan(beta) / (1.0 - f)) / deg).alias("y"))
 
+    steps = F.sequence(F.lit(0), F.lit(max(pieces, 1) - 1))
+
     def ring_dense(ring: Column) -> Column:
+        r = F.transform(ring, with_unit)
         n = F.greatest(F.size(ring) - 1, F.lit(0))
         per_edge = F.zip_with(
-            F.slice(ring, 1, n),
-            F.slice(ring, 2, n),
-            lambda a, b: F.array(
-                F.struct(a["x"].alias("x"), a["y"].alias("y")),
-                *[between(a, b, k / pieces) for k in range(1, pieces)],
+            F.slice(r, 1, n),
+            F.slice(r, 2, n),
+            lambda a, b: F.transform(
+                steps,
+                lambda k: F.when(k == 0, F.struct(a["x"].alias("x"), a["y"].alias("y"))).otherwise(
+                    between(a, b, k / F.lit(float(pieces)))
+                ),
             ),
         )
         last = F.slice(ring, -1, 1)
@@ -405,8 +411,10 @@ def project_equal_area(polygon: Column | str) -> Column:
     """Lambert cylindrical equal-area projection on the WGS 84 ellipsoid (metres).
 
     Uses the authalic function q(phi), so planar areas of projected
-    polygons equal ellipsoidal areas; for edges of district scale the
-    difference from geodesic edges is far below a square metre.
+    polygons equal ellipsoidal areas of the regions bounded by the
+    projected straight edges.  Straight projected edges are not geodesics
+    (about 2e-5 of the area apart for edges of 0.2 degrees); densify with
+    :func:`densify_geodesic` first for geodesic edges.
     """
     a, _, e2 = _ellipsoid(WGS84_A, WGS84_INV_F)
     e = math.sqrt(e2)
