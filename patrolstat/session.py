@@ -4,7 +4,9 @@ Jobs that write files (exports, cleaned tables, model folders, streaming
 checkpoints) put them under the folder named by ``spark.checkpoint.dir``.
 On a cluster that setting must name shared storage; the library never
 invents a machine-local folder there.  In local mode, when the setting is
-missing, a fresh temporary folder is created and recorded in the session.
+missing, a fresh temporary folder is created once per application and
+used in its place (Spark does not allow ``spark.checkpoint.dir`` to be
+changed on a running session, so it is kept here instead).
 """
 
 from __future__ import annotations
@@ -17,12 +19,16 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Local-mode working folders made for sessions that had none, by application id.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
+
 
 def build_session(
     master: str = "local[*]",
     app_name: str = "patrolstat",
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
@@ -36,7 +42,8 @@ def build_session(
 
     On a cluster, pass a ``shuffle_partitions`` sized for the largest
     shuffle (AQE coalesces small ones) and set ``spark.checkpoint.dir`` to
-    shared storage.
+    shared storage, in the cluster's defaults or as ``checkpoint_dir``
+    (it takes effect only when this call starts the application).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -53,6 +60,8 @@ def build_session(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -66,8 +75,9 @@ def work_dir(spark: SparkSession) -> str:
     """Return the shared working folder of this session.
 
     Reads ``spark.checkpoint.dir``.  If it is unset and the session runs in
-    local mode, a new temporary folder is created and set; on a cluster an
-    unset value is an error.
+    local mode, a new temporary folder is created once for the application
+    (and used for RDD checkpoints too); on a cluster an unset value is an
+    error.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
@@ -76,9 +86,12 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
         )
-    folder = tempfile.mkdtemp(prefix="patrolstat-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
+    app = spark.sparkContext.applicationId
+    folder = _LOCAL_WORK_DIRS.get(app)
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="patrolstat-")
+        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
+        _LOCAL_WORK_DIRS[app] = folder
     return folder
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -16,11 +15,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Without spark.checkpoint.dir in the defaults, the library works in a
+    # temporary folder of its own (local mode only).
     session = build_session(master="local[8]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="patrolstat-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
