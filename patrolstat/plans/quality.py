@@ -30,21 +30,30 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the input files' paths, sizes and modification times.
 
     Only file metadata is listed (the binary-file source skips the content
-    column when it is not selected).
+    column when it is not selected), and the listing is reduced on the
+    executors to a file count, a byte total and two order-independent hash
+    sums, so a table of millions of files never comes to the driver whole.
     """
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .load(paths)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
+        .select(
+            F.concat_ws(
+                "|", "path", F.col("length").cast("string"), F.unix_micros("modificationTime").cast("string")
+            ).alias("entry"),
+            "length",
+        )
     )
-    digest = hashlib.sha256()
-    for r in listing:
-        digest.update(f"{r.path}|{r.length}|{r.modificationTime.isoformat()}\n".encode())
-    return digest.hexdigest()[:24]
+    summary = listing.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+        F.coalesce(F.sum(F.xxhash64("entry").cast("decimal(38,0)")), F.lit(0)).alias("h64"),
+        F.coalesce(F.sum(F.hash("entry").cast("long")), F.lit(0)).alias("h32"),
+    ).first()
+    text = f"{summary['files']}|{summary['bytes']}|{summary['h64']}|{summary['h32']}"
+    return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
 def finished_attempt(spark: SparkSession, root: str, key: str) -> str | None:

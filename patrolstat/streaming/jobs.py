@@ -174,7 +174,7 @@ def daily_on_duty_stream(rows: DataFrame, districts: DataFrame, lateness: str) -
     )
     return (
         present.withWatermark("day_start", lateness)
-        .join(F.broadcast(districts), "unit_num")
+        .join(districts, "unit_num")
         .groupBy("day_start", "unit_num", "name")
         .agg(F.sum("hours").alias("on_duty_hours"), F.count(F.lit(1)).alias("n_shifts"))
         .select(

@@ -75,3 +75,18 @@ def test_approx_quantiles_rank_error(spark, mid_dir):
             lo = sum(1 for x in vals if x < v)
             hi = sum(1 for x in vals if x <= v)
             assert lo - 0.01 * n <= qq * n <= hi + 0.01 * n
+
+
+def test_input_fingerprint_tracks_file_changes(spark, tmp_path):
+    folder = tmp_path / "table.parquet"
+    spark.range(10).write.parquet(str(folder))
+    paths = [str(folder)]
+    first = q.input_fingerprint(spark, paths)
+    assert q.input_fingerprint(spark, paths) == first
+    # One more part file changes the fingerprint.
+    spark.range(3).write.mode("append").parquet(str(folder))
+    assert q.input_fingerprint(spark, paths) != first
+    # A folder without parquet files still has a fingerprint.
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    assert len(q.input_fingerprint(spark, [str(empty)])) == 24
