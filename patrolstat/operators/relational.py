@@ -156,16 +156,18 @@ def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
     """
     vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
     rng = vals.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"))
-    rng = rng.select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo0"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi0"),
-    )
-    lo0 = rng.select("lo0").scalar()
-    hi0 = rng.select("hi0").scalar()
-    width = (hi0 - lo0) / F.lit(float(bins))
+    # The range as one scalar subquery, projected into a column where used.
+    r = rng.select(
+        F.struct(
+            F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo0"),
+            F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi0"),
+        )
+    ).scalar()
+    lo0 = F.col("__r.lo0")
+    width = (F.col("__r.hi0") - lo0) / F.lit(float(bins))
     b = F.least(F.floor((F.col("v") - lo0) / width).cast("int") + 1, F.lit(bins))
-    counts = vals.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = vals.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    counts = vals.select("v", r.alias("__r")).select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    grid = vals.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), r.alias("__r"))
     return (
         grid.join(counts, "bin", "left")
         .select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patrolstat.functions.normal import normal_quantile
 from patrolstat.operators import distribution as dist
 from patrolstat.plans.geography import district_presence_of
-from patrolstat.session import fresh_path
+from patrolstat.session import fresh_path, stored
 from patrolstat.sources.tables import Tables
 
 SIGMA = 0.2
@@ -23,8 +23,14 @@ CITY_GROUP = "all"
 
 
 def presence_groups(t: Tables) -> DataFrame:
-    """``grp, m``: each district's daily officer density and the city-wide mean."""
-    presence = district_presence_of(t).select(F.col("name").alias("grp"), F.col("avg_o_per_sqmi_ea_day").alias("m"))
+    """``grp, m``: each district's daily officer density and the city-wide mean.
+
+    The presence table (one row per district) is stored once, so the
+    district rows and the city mean do not each rerun its attendance scan.
+    """
+    presence = stored(district_presence_of(t), "district_presence").select(
+        F.col("name").alias("grp"), F.col("avg_o_per_sqmi_ea_day").alias("m")
+    )
     city = presence.agg(F.avg("m").alias("m")).select(F.lit(CITY_GROUP).alias("grp"), "m")
     return presence.unionByName(city)
 

@@ -15,7 +15,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -98,3 +98,15 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, kind: str) -> str:
     """A new, unused folder under the working folder for one job run."""
     return f"{work_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` to a new folder under the working folder and read it back.
+
+    Used for small results that several later steps reuse: the large scans
+    behind them then run once, and the stored table survives lost executors.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, kind)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
