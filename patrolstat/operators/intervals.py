@@ -17,9 +17,11 @@ rows.  Both paths are exact and their union is the answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patrolstat.session import stored
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -62,3 +64,85 @@ def events_in_intervals(
     far = ev.drop("__bucket").join(long, key).where(in_range)
 
     return near.unionByName(far)
+
+
+def overlap_counts(
+    intervals: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    others: tuple[str, ...] = (),
+    bucket_micros: int = DAY_MICROS,
+    max_buckets: int = 8,
+) -> DataFrame:
+    """Per distinct interval: how many other rows of the same key overlap it.
+
+    Rows are collapsed to distinct ``(key, start, end, *others)`` with their
+    number of copies ``n_rows``.  Two rows overlap when each starts no later
+    than the other ends (both ends inclusive, as in
+    :func:`events_in_intervals`).  ``n_overlapping`` is ``n_rows - 1`` (the
+    copies overlap one another) plus the copies of every other distinct
+    interval of the key that overlaps this one.  Rows with a null key or
+    time, or ending before they start, are left out.
+
+    Pairs are found with the same time buckets as the event join: two
+    overlapping intervals share the bucket of the later start, and the pair
+    is kept only there, so it is produced once per direction without a
+    per-key product.  Intervals of ``max_buckets`` buckets or more are
+    joined on the key alone.
+    """
+    ident = [key, start, end, *others]
+    b = F.lit(bucket_micros)
+    # The distinct intervals feed six join inputs; they are written once to
+    # the working folder so the input is scanned and aggregated only once.
+    d = stored(
+        intervals.where(
+            F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
+        )
+        .groupBy(*ident)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumns(
+            {
+                "__b0": F.floor(F.unix_micros(F.col(start)) / b),
+                "__b1": F.floor(F.unix_micros(F.col(end)) / b),
+            }
+        ),
+        "distinct_intervals",
+    )
+    is_short = F.col("__b1") - F.col("__b0") < max_buckets
+
+    def other(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c).alias(f"__o_{c}") for c in df.columns])
+
+    def o(c: str) -> Column:
+        return F.col(f"__o_{c}")
+
+    overlap = (F.col(start) <= o(end)) & (o(start) <= F.col(end))
+    same = F.lit(True)
+    for c in [start, end, *others]:
+        same = same & F.col(c).eqNullSafe(o(c))
+
+    short = d.where(is_short).withColumn("__bucket", F.explode(F.sequence("__b0", "__b1")))
+    long = d.where(~is_short)
+    near = short.join(
+        other(short),
+        (F.col(key) == o(key))
+        & (F.col("__bucket") == o("__bucket"))
+        & (F.col("__bucket") == F.greatest("__b0", o("__b0")))
+        & overlap
+        & ~same,
+    )
+    long_with_any = long.join(other(d), (F.col(key) == o(key)) & overlap & ~same)
+    short_with_long = d.where(is_short).join(other(long), (F.col(key) == o(key)) & overlap)
+
+    def contributions(pairs: DataFrame) -> DataFrame:
+        return pairs.select(*ident, F.lit(None).cast("long").alias("n_rows"), o("n_rows").alias("__w"))
+
+    own = d.select(*ident, "n_rows", (F.col("n_rows") - 1).alias("__w"))
+    return (
+        own.unionByName(contributions(near))
+        .unionByName(contributions(long_with_any))
+        .unionByName(contributions(short_with_long))
+        .groupBy(*ident)
+        .agg(F.max("n_rows").alias("n_rows"), F.sum("__w").alias("n_overlapping"))
+    )

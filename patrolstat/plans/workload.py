@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patrolstat.functions.columns import elapsed_hours, local_year, ordinal_number, ratio, text_to_int
-from patrolstat.operators.intervals import events_in_intervals
+from patrolstat.operators.intervals import events_in_intervals, overlap_counts
 from patrolstat.operators.relational import histogram, nonnull_counts
 from patrolstat.plans.staffing import (
     DISTRICT_POPULATION_SQL,
@@ -325,6 +325,51 @@ WHERE s.present_for_duty AND s.start_timestamp <= a.incident_date AND a.incident
 """
 
 
+def officer_shift_overlaps_of(t: Tables) -> DataFrame:
+    shifts = t.attendance.where(F.col("present_for_duty")).select(
+        "officer_id", "unit", "start_timestamp", "end_timestamp"
+    )
+    counted = overlap_counts(shifts, "officer_id", "start_timestamp", "end_timestamp", others=("unit",))
+    return counted.where(F.col("n_overlapping") > 0).select(
+        "officer_id", "unit", "start_timestamp", "end_timestamp", "n_rows", "n_overlapping"
+    )
+
+
+def officer_shift_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attended shifts that overlap another attended shift of the same officer.
+
+    One row per distinct shift (officer, unit, start, end) with ``n_rows``,
+    its number of copies, and ``n_overlapping``, how many other shift rows
+    of the officer overlap it (ends inclusive).  A complaint inside such a
+    shift is matched once per overlapping row, so these are the rows that
+    make one complaint count more than once in the on-duty counts.
+    """
+    return officer_shift_overlaps_of(Tables(spark, data_dir))
+
+
+# Brute force: every pair of the officer's distinct shifts.
+OFFICER_SHIFT_OVERLAPS_SQL = """
+WITH s AS (
+  SELECT officer_id, unit, start_timestamp, end_timestamp, count(*) AS n_rows
+  FROM attendance
+  WHERE present_for_duty AND start_timestamp IS NOT NULL AND end_timestamp IS NOT NULL
+    AND start_timestamp <= end_timestamp
+  GROUP BY officer_id, unit, start_timestamp, end_timestamp),
+o AS (
+  SELECT a.officer_id, a.unit, a.start_timestamp, a.end_timestamp, sum(b.n_rows) AS w
+  FROM s a JOIN s b ON a.officer_id = b.officer_id
+   AND a.start_timestamp <= b.end_timestamp AND b.start_timestamp <= a.end_timestamp
+   AND NOT (a.unit IS NOT DISTINCT FROM b.unit AND a.start_timestamp = b.start_timestamp
+            AND a.end_timestamp = b.end_timestamp)
+  GROUP BY a.officer_id, a.unit, a.start_timestamp, a.end_timestamp)
+SELECT s.officer_id, s.unit, s.start_timestamp, s.end_timestamp, s.n_rows,
+       CAST(s.n_rows - 1 + coalesce(o.w, 0) AS BIGINT) AS n_overlapping
+FROM s LEFT JOIN o ON s.officer_id = o.officer_id AND s.unit IS NOT DISTINCT FROM o.unit
+  AND s.start_timestamp = o.start_timestamp AND s.end_timestamp = o.end_timestamp
+WHERE s.n_rows - 1 + coalesce(o.w, 0) > 0
+"""
+
+
 def on_duty_allegations_of(t: Tables) -> DataFrame:
     return (
         complaints_in_shifts_of(t)

@@ -30,6 +30,7 @@ LAZY = [
     workload.hours_vs_staffing_by_unit,
     workload.district_daily_hours,
     workload.complaints_in_shifts,
+    workload.officer_shift_overlaps,
     workload.on_duty_allegations,
     workload.hours_and_allegations,
     workload.hours_and_allegations_by_unit,

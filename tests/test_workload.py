@@ -14,6 +14,7 @@ CASES = [
     (w.hours_vs_staffing_by_unit, w.HOURS_VS_STAFFING_BY_UNIT_SQL),
     (w.district_daily_hours, w.DISTRICT_DAILY_HOURS_SQL),
     (w.complaints_in_shifts, w.COMPLAINTS_IN_SHIFTS_SQL),
+    (w.officer_shift_overlaps, w.OFFICER_SHIFT_OVERLAPS_SQL),
     (w.on_duty_allegations, w.ON_DUTY_ALLEGATIONS_SQL),
     (w.hours_and_allegations, w.HOURS_AND_ALLEGATIONS_SQL),
     (w.hours_and_allegations_by_unit, w.HOURS_AND_ALLEGATIONS_BY_UNIT_SQL),
@@ -32,3 +33,47 @@ def test_matches_sql(spark, mid_dir, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     check_against_sql(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_overlap_counts_match_brute_force(spark):
+    from datetime import datetime, timedelta
+
+    from patrolstat.operators.intervals import overlap_counts
+
+    t0 = datetime(2015, 3, 1, 6, 0)
+
+    def h(x):
+        return t0 + timedelta(hours=x)
+
+    # Made-up shifts: copies, touching ends, long shifts, bad rows, other officers.
+    rows = [
+        (1, "a", h(0), h(8)),
+        (1, "a", h(0), h(8)),
+        (1, "b", h(8), h(16)),
+        (1, "a", h(30), h(38)),
+        (1, "a", h(37), h(40)),
+        (1, "c", h(-200), h(300)),
+        (1, "a", h(500), h(510)),
+        (1, "a", h(520), None),
+        (1, "a", h(600), h(590)),
+        (2, "a", h(0), h(8)),
+        (2, "a", h(100), h(400)),
+        (2, "a", h(390), h(392)),
+        (3, "a", h(0), h(2)),
+    ]
+    df = spark.createDataFrame(rows, "officer_id long, unit string, start_timestamp timestamp, end_timestamp timestamp")
+    got = {
+        (r.officer_id, r.unit, r.start_timestamp, r.end_timestamp): (r.n_rows, r.n_overlapping)
+        for r in overlap_counts(df, "officer_id", "start_timestamp", "end_timestamp", others=("unit",)).collect()
+    }
+    valid = [r for r in rows if r[3] is not None and r[2] <= r[3]]
+    want = {}
+    for r in set(valid):
+        copies = valid.count(r)
+        others = sum(
+            1 for s in valid if s != r and s[0] == r[0] and r[2] <= s[3] and s[2] <= r[3]
+        )
+        want[r] = (copies, copies - 1 + others)
+    assert got == want
+    # The long shift overlaps every other valid shift of officer 1 but the last.
+    assert got[(1, "c", h(-200), h(300))] == (1, 5)
