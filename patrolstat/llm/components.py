@@ -1,0 +1,44 @@
+"""Connected components of a link table, by alternating star operations.
+
+Each pass links every node to the smallest node it knows, first its larger
+neighbours, then its smaller ones.  Passes are joins and grouped minima, so
+no component is ever gathered in one place, and each pass is written to the
+shared folder, so a lost executor costs one pass at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from patrolstat.session import stored
+
+
+def _tighten(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star pass over links (a, b) with a > b."""
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+    joined = large.join(smallest, "a")
+    return joined.select("a", F.col("m").alias("b")).union(joined.where("b > m").select("b", "m")).distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(id, component_id) of every linked node; the component's id is its smallest node.
+
+    ``links`` holds two columns of ids, in any order, repeats allowed.  Nodes
+    without links are not returned.
+    """
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    links = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    links = stored(links, "components")
+    state = None
+    while True:
+        links = stored(_tighten(links), "components")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    roots = links.select(F.col("b").alias("id")).distinct().withColumn("component_id", F.col("id"))
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(roots)
