@@ -173,6 +173,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is kept, with all their columns; rows without a doc_id stay."""
+    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(stored(dropped, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
