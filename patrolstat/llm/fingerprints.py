@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstat.llm.corpus import read_corpus
+from patrolstat.llm.corpus import once, read_corpus
 
 SHINGLE_WORDS = 5
 #: One in so many hashes is kept.
@@ -36,12 +36,7 @@ def fingerprint(text: Column) -> Column:
         low = F.filter(all_, lambda h: h < _RANGE // SCALE)
         return F.when(F.size(low) > 0, F.array_sort(F.array_distinct(low))).otherwise(F.filter(F.array(F.array_min(all_)), lambda h: h.isNotNull()))
 
-    return _once(_once(hashes, shingles), kept)
-
-
-def _once(value: Column, then) -> Column:
-    """``then(value)`` with ``value`` computed a single time."""
-    return F.transform(F.array(value), then)[0]
+    return once(once(hashes, shingles), kept)
 
 
 def likeness(a: Column, b: Column) -> Column:
