@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on a category vocabulary that is materialised as a literal list.
-MAX_CATEGORIES = 10_000
-
 
 def share_of_total(
     df: DataFrame,
@@ -81,18 +78,9 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
     return top
 
 
-def category_domain(df: DataFrame, category: str) -> list:
-    """Distinct non-null values of a category column, as a checked small list."""
-    rows = (
-        df.where(F.col(category).isNotNull())
-        .select(category)
-        .distinct()
-        .limit(MAX_CATEGORIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{category} has more than {MAX_CATEGORIES} distinct values")
-    return sorted(r[0] for r in rows)
+def category_domain(df: DataFrame, category: str) -> Column:
+    """The distinct non-null values of a column, as one array that is computed within the plan."""
+    return df.agg(F.array_sort(F.collect_set(category))).scalar()
 
 
 def densify_categories(
@@ -100,7 +88,7 @@ def densify_categories(
     group: Sequence[str],
     category: str,
     value: str,
-    domain: Sequence,
+    domain: Sequence | Column,
     null_blocks_fill: bool = True,
 ) -> DataFrame:
     """Zero-fill the grid of observed groups by a fixed category domain.
@@ -112,21 +100,20 @@ def densify_categories(
     null).  Rows with a null category are returned unchanged; callers
     decide whether to keep them.
 
-    The domain is a literal array, exploded per group: no join against a
-    second relation is needed to enumerate the grid.
+    The domain is an array, exploded per group: no join against a second
+    relation is needed to enumerate the grid.
     """
     group = list(group)
-    if not domain:
-        return counts
     per_group = counts.groupBy(*group).agg(
         F.max(F.col(category).isNull().cast("int")).alias("__has_null"),
         F.collect_set(category).alias("__seen"),
     )
     if null_blocks_fill:
         per_group = per_group.where(F.col("__has_null") == 0)
-    domain_arr = F.array(*[F.lit(v) for v in domain])
-    fills = per_group.select(
-        *group, F.explode(F.array_except(domain_arr, F.col("__seen"))).alias(category)
+    if not isinstance(domain, Column):
+        domain = F.array(*[F.lit(v) for v in domain]).cast(f"array<{counts.schema[category].dataType.simpleString()}>")
+    fills = per_group.withColumn("__domain", domain).select(
+        *group, F.explode(F.array_except("__domain", "__seen")).alias(category)
     ).withColumn(value, F.lit(0).cast(counts.schema[value].dataType))
     return counts.unionByName(fills.select(*counts.columns))
 
@@ -165,7 +152,8 @@ def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
     ).scalar()
     lo0 = F.col("__r.lo0")
     width = (F.col("__r.hi0") - lo0) / F.lit(float(bins))
-    b = F.least(F.floor((F.col("v") - lo0) / width).cast("int") + 1, F.lit(bins))
+    # Multiplied first, so that a whole number on an edge starts its bin exactly.
+    b = F.least(F.floor((F.col("v") - lo0) * bins / (F.col("__r.hi0") - lo0)).cast("int") + 1, F.lit(bins))
     counts = vals.select("v", r.alias("__r")).select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     grid = vals.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), r.alias("__r"))
     return (

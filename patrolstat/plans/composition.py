@@ -7,9 +7,8 @@ the vocabulary of the population table.  Zero-fill follows ``NOT IN``
 semantics: a group containing a null category gets no zero rows, although
 its null rows still count in the group total.
 
-The race vocabularies are small label sets.  They are read once as a
-checked list (at most ``MAX_CATEGORIES`` values) and exploded per group, so
-the zero-fill needs no join against a second relation.
+The race vocabularies are one-row aggregates within the plan, exploded per
+group, so the zero-fill needs no join against a second relation.
 """
 
 from __future__ import annotations
@@ -289,7 +288,9 @@ def district_feature_collection_of(t: Tables, one_per_district: bool = False) ->
             F.array_sort(F.collect_list(F.struct("unit_id", "race", "f"))), lambda s: s["f"]
         ).alias("features")
     )
-    doc = F.struct(F.lit("FeatureCollection").alias("type"), F.col("features"))
+    # Without any feature the list is null, not empty.
+    some = F.when(F.size("features") > 0, F.col("features")).alias("features")
+    doc = F.struct(F.lit("FeatureCollection").alias("type"), some)
     return features.select(F.to_json(doc, {"ignoreNullFields": "false"}).alias("data_geometry"))
 
 

@@ -15,7 +15,7 @@ import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +37,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
         .load(paths)
         .select(
             F.concat_ws(
@@ -71,10 +70,10 @@ def finished_attempt(spark: SparkSession, root: str, key: str) -> str | None:
     return sorted(r.value for r in rows)[0] if rows else None
 
 
-def _ingest(spark: SparkSession, kind: str, inputs: list[str], out_dir: str | None, build) -> str:
-    """Run ``build`` into a new attempt folder unless a finished one exists."""
+def _ingest(spark: SparkSession, kind: str, inputs: list[str], rules: str, out_dir: str | None, build) -> str:
+    """Run ``build`` into a new attempt folder unless the same inputs were finished under the same ``rules``."""
     root = out_dir or f"{work_dir(spark)}/{kind}"
-    key = input_fingerprint(spark, inputs)
+    key = hashlib.sha256("|".join([input_fingerprint(spark, inputs), *inputs, rules]).encode()).hexdigest()[:24]
     done = finished_attempt(spark, root, key)
     if done:
         return done
@@ -91,10 +90,15 @@ UNIT_PATTERN = r"^[0-9]{1,3}$"
 CLEAN_ATTENDANCE_COLUMNS = [*SCHEMAS["attendance"].fieldNames(), "start_year", "hours"]
 
 
-def attendance_rejects(df: DataFrame) -> DataFrame:
-    """Adds ``reason``: why a row is invalid, or null for a valid row."""
+CLEAN_ATTENDANCE_SCHEMA = T.StructType(
+    [*SCHEMAS["attendance"], T.StructField("start_year", T.IntegerType()), T.StructField("hours", T.DoubleType())]
+)
+
+
+def attendance_reason() -> Column:
+    """Why an attendance row is invalid, or null for a valid row."""
     unit_ok = F.coalesce(F.trim(F.col("unit")).rlike(UNIT_PATTERN), F.lit(False))
-    reason = (
+    return (
         F.when(F.col("start_timestamp").isNull(), F.lit("null start_timestamp"))
         .when(
             F.col("end_timestamp").isNotNull() & (F.col("end_timestamp") < F.col("start_timestamp")),
@@ -102,12 +106,11 @@ def attendance_rejects(df: DataFrame) -> DataFrame:
         )
         .when(~unit_ok, F.lit("unit is not one to three digits"))
     )
-    return df.withColumn("reason", reason)
 
 
 def clean_attendance(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw attendance into (clean distinct rows with year and hours, quarantine)."""
-    checked = attendance_rejects(raw)
+    checked = raw.withColumn("reason", attendance_reason())
     good = (
         checked.where(F.col("reason").isNull())
         .drop("reason")
@@ -131,13 +134,15 @@ def attendance_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def build(target: str) -> None:
         good, bad = clean_attendance(Tables(spark, data_dir).attendance)
-        good.sortWithinPartitions("start_year").write.mode("errorifexists").partitionBy("start_year").parquet(
+        # Large years are split over several files, small ones share a task.
+        good.hint("rebalance", "start_year").sortWithinPartitions("start_year").write.mode("errorifexists").partitionBy("start_year").parquet(
             f"{target}/clean"
         )
         bad.write.mode("errorifexists").parquet(f"{target}/quarantine")
 
-    folder = _ingest(spark, "attendance_clean", [table_path(data_dir, "attendance")], out_dir, build)
-    return spark.read.parquet(f"{folder}/clean").select(*CLEAN_ATTENDANCE_COLUMNS)
+    rules = str(attendance_reason())
+    folder = _ingest(spark, "attendance_clean", [table_path(data_dir, "attendance")], rules, out_dir, build)
+    return spark.read.schema(CLEAN_ATTENDANCE_SCHEMA).parquet(f"{folder}/clean").select(*CLEAN_ATTENDANCE_COLUMNS)
 
 
 ATTENDANCE_INGEST_SQL = """
@@ -159,6 +164,9 @@ def _valid_point(point: str) -> F.Column:
     return F.coalesce(ok, F.lit(False))
 
 
+CLEAN_LINK_SCHEMA = "crid string, officer_id long, incident_date timestamp, x double, y double"
+
+
 def clean_allegation_links(allegations: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean complaint-officer links with complaint details, quarantined links)."""
     complaints = allegations.distinct()
@@ -192,8 +200,8 @@ def allegation_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         bad.write.mode("errorifexists").parquet(f"{target}/quarantine")
 
     srcs = [table_path(data_dir, "allegations"), table_path(data_dir, "officer_allegations")]
-    folder = _ingest(spark, "allegation_links", srcs, out_dir, build)
-    return spark.read.parquet(f"{folder}/clean")
+    folder = _ingest(spark, "allegation_links", srcs, str(_valid_point("point")), out_dir, build)
+    return spark.read.schema(CLEAN_LINK_SCHEMA).parquet(f"{folder}/clean")
 
 
 ALLEGATION_INGEST_SQL = """
@@ -298,15 +306,3 @@ def approx_shift_hours_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     return hours.groupBy("unit").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "unit", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
-
-
-PROFILE_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("n_distinct_rows", T.LongType()),
-        T.StructField("n_columns", T.IntegerType()),
-        T.StructField("n_null", T.LongType()),
-    ]
-)

@@ -31,7 +31,7 @@ from patrolstat.plans.staffing import (
     district_population_of,
     officers_per_capita_of,
 )
-from patrolstat.session import fresh_path
+from patrolstat.session import fresh_path, stored
 from patrolstat.sources.files import read_headerless_csv, write_headerless_csv
 from patrolstat.sources.tables import Tables
 
@@ -131,16 +131,17 @@ GROUP BY officer_id, start_year HAVING count(DISTINCT unit) > 1
 
 def officer_hours_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of yearly hours per officer, unit and year in 30 equal bins."""
-    yearly = officer_yearly_hours_of(Tables(spark, data_dir))
-    return histogram(yearly, "hours_worked_by_oid_in_yr", bins=30)
+    yearly = officer_yearly_hours_of(Tables(spark, data_dir)).select("hours_worked_by_oid_in_yr")
+    return histogram(stored(yearly, "histogram"), "hours_worked_by_oid_in_yr", bins=30)
 
 
-OFFICER_HOURS_HISTOGRAM_SQL = f"""
-WITH v AS (SELECT hours_worked_by_oid_in_yr AS v FROM ({OFFICER_YEARLY_HOURS_SQL})
-           WHERE hours_worked_by_oid_in_yr IS NOT NULL),
+def _histogram_sql(column: str, rows: str) -> str:
+    return f"""
+WITH v AS (SELECT {column} AS v FROM ({rows})
+           WHERE {column} IS NOT NULL),
 r0 AS (SELECT min(v) AS a, max(v) AS b FROM v),
 r AS (SELECT CASE WHEN a = b THEN a - 0.5 ELSE a END AS lo0, CASE WHEN a = b THEN b + 0.5 ELSE b END AS hi0 FROM r0),
-c AS (SELECT least(CAST(floor((v.v - r.lo0) / ((r.hi0 - r.lo0) / 30.0)) AS INTEGER) + 1, 30) AS bin, count(*) AS n
+c AS (SELECT least(CAST(floor((v.v - r.lo0) * 30.0 / (r.hi0 - r.lo0)) AS INTEGER) + 1, 30) AS bin, count(*) AS n
       FROM v, r GROUP BY 1),
 g AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, 31) t(i))
 SELECT g.bin, r.lo0 + (g.bin - 1) * ((r.hi0 - r.lo0) / 30.0) AS lo, r.lo0 + g.bin * ((r.hi0 - r.lo0) / 30.0) AS hi,
@@ -149,6 +150,9 @@ FROM g CROSS JOIN r LEFT JOIN c ON c.bin = g.bin
 """
 
 
+OFFICER_HOURS_HISTOGRAM_SQL = _histogram_sql("hours_worked_by_oid_in_yr", OFFICER_YEARLY_HOURS_SQL)
+
+
 # ------------------------------------------------------- district-level hours
 
 
@@ -483,21 +487,41 @@ FROM ({HOURS_AND_ALLEGATIONS_SQL}) f JOIN officers o ON f.officer_id = o.id
 """
 
 
+# Columns of the feature rows and the names of their non-null counts.
+FEATURE_COUNTS = {
+    "officer_id": "n_officer_id",
+    "unit": "n_unit",
+    "year": "n_year",
+    "hours_worked_by_oid_in_yr": "n_hours",
+    "total_num_shifts": "n_shifts",
+    "case_counts_clean": "n_cases",
+    "race": "n_race",
+    "gender": "n_gender",
+    "birth_year": "n_birth_year",
+    "allegation_count": "n_allegation_count",
+    "trr_count": "n_trr_count",
+}
+
+
+def _feature_counts(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    names = {column: name for column, name in FEATURE_COUNTS.items() if column != key}
+    return nonnull_counts(officer_features_of(Tables(spark, data_dir)), key, names)
+
+
 def officer_nonnull_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per officer: feature rows and how many carry a value in each column."""
-    names = {
-        "unit": "n_unit",
-        "year": "n_year",
-        "hours_worked_by_oid_in_yr": "n_hours",
-        "total_num_shifts": "n_shifts",
-        "case_counts_clean": "n_cases",
-        "race": "n_race",
-        "gender": "n_gender",
-        "birth_year": "n_birth_year",
-        "allegation_count": "n_allegation_count",
-        "trr_count": "n_trr_count",
-    }
-    return nonnull_counts(officer_features_of(Tables(spark, data_dir)), "officer_id", names)
+    return _feature_counts(spark, data_dir, "officer_id")
+
+
+def allegation_count_nonnull_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per career complaint count: how many feature rows carry a value in each other column."""
+    return _feature_counts(spark, data_dir, "allegation_count").drop("n_rows")
+
+
+def allegation_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of career complaint counts over the feature rows in 30 equal bins."""
+    counts = officer_features_of(Tables(spark, data_dir)).select("allegation_count")
+    return histogram(stored(counts, "histogram"), "allegation_count", bins=30)
 
 
 OFFICER_NONNULL_COUNTS_SQL = f"""
@@ -509,6 +533,16 @@ SELECT officer_id, count(*) AS n_rows, count(unit) AS n_unit, count(year) AS n_y
 FROM ({OFFICER_FEATURES_SQL}) WHERE officer_id IS NOT NULL GROUP BY officer_id
 """
 
+ALLEGATION_COUNT_NONNULL_COUNTS_SQL = f"""
+SELECT allegation_count, count(officer_id) AS n_officer_id, count(unit) AS n_unit, count(year) AS n_year,
+       count(hours_worked_by_oid_in_yr) AS n_hours, count(total_num_shifts) AS n_shifts,
+       count(case_counts_clean) AS n_cases, count(race) AS n_race, count(gender) AS n_gender,
+       count(birth_year) AS n_birth_year, count(trr_count) AS n_trr_count
+FROM ({OFFICER_FEATURES_SQL}) WHERE allegation_count IS NOT NULL GROUP BY allegation_count
+"""
+
+ALLEGATION_COUNT_HISTOGRAM_SQL = _histogram_sql("allegation_count", OFFICER_FEATURES_SQL)
+
 MODEL_COLUMNS = [
     "hours_worked_by_oid_in_yr",
     "total_num_shifts",

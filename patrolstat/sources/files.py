@@ -13,9 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Values keep their blanks, quotes and line breaks.
+_FORMAT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+# Empty fields are null and quoted empty ones are empty text, so no text may stand for null.
+_READ = {**_FORMAT, "multiLine": True, "nullValue": "\u0001", "mode": "FAILFAST"}
+# A file whose values may hold line breaks is read by one task.
+_WRITE = {**_FORMAT, "maxRecordsPerFile": 1_000_000}
+
+
 def write_headerless_csv(df: DataFrame, path: str) -> str:
     """Write rows as CSV without a header; nulls become empty fields."""
-    df.write.mode("errorifexists").csv(path, header=False)
+    df.write.mode("errorifexists").options(**_WRITE).csv(path, header=False)
     return path
 
 
@@ -24,16 +32,16 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType) ->
 
     Empty unquoted fields read as null, as they were written.
     """
-    return spark.read.schema(schema).csv(path, header=False, mode="FAILFAST")
+    return spark.read.schema(schema).options(**_READ).csv(path, header=False)
 
 
 def write_csv_with_header(df: DataFrame, path: str) -> str:
-    df.write.mode("errorifexists").csv(path, header=True)
+    df.write.mode("errorifexists").options(**_WRITE).csv(path, header=True)
     return path
 
 
 def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).csv(path, header=True, mode="FAILFAST")
+    return spark.read.schema(schema).options(**_READ).csv(path, header=True)
 
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> str:

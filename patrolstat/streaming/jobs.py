@@ -58,6 +58,9 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+#: Size of a batch where the order of rows doesn't matter.
+BATCH_BYTES = 100 * 1024**3
+
 # ------------------------------------------------------------- officer hours
 
 
@@ -76,11 +79,11 @@ def officer_hours_stream(rows: DataFrame) -> DataFrame:
 
 
 def run_officer_hours(
-    spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = 1, compact_every: int = 50
+    spark: SparkSession, data_dir: str, out_dir: str, batch_bytes: int | None = BATCH_BYTES, compact_every: int = 50
 ) -> DataFrame:
     """Consume the attendance available now into ``out_dir``; return the result table."""
     sink = UpdatedRowsSink(f"{out_dir}/result", OFFICER_HOURS_KEYS, OFFICER_HOURS_SCHEMA, compact_every)
-    stream = officer_hours_stream(stream_table(spark, data_dir, "attendance", files_per_batch))
+    stream = officer_hours_stream(stream_table(spark, data_dir, "attendance", batch_bytes))
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(sink)
@@ -110,11 +113,11 @@ def district_complaint_stream(complaints: DataFrame, areas: DataFrame) -> DataFr
 
 
 def run_district_complaint_counts(
-    spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = 1, compact_every: int = 50
+    spark: SparkSession, data_dir: str, out_dir: str, batch_bytes: int | None = BATCH_BYTES, compact_every: int = 50
 ) -> DataFrame:
     sink = UpdatedRowsSink(f"{out_dir}/result", ["name"], DISTRICT_COUNT_SCHEMA, compact_every)
     areas = Tables(spark, data_dir).areas
-    stream = district_complaint_stream(stream_table(spark, data_dir, "allegations", files_per_batch), areas)
+    stream = district_complaint_stream(stream_table(spark, data_dir, "allegations", batch_bytes), areas)
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(sink)
@@ -135,10 +138,10 @@ def complaint_stream_district_counts(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_complaint_dedupe(
-    spark: SparkSession, data_dir: str, out_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, data_dir: str, out_dir: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
     """Deliver each complaint id once to an append-only Parquet sink."""
-    stream = stream_table(spark, data_dir, "allegations", files_per_batch).dropDuplicates(["crid"])
+    stream = stream_table(spark, data_dir, "allegations", batch_bytes).dropDuplicates(["crid"])
     query = (
         stream.writeStream.outputMode("append")
         .format("parquet")
@@ -193,10 +196,14 @@ def run_daily_on_duty(
     data_dir: str,
     out_dir: str,
     lateness: str = "3 days",
-    files_per_batch: int | None = 1,
 ) -> DataFrame:
+    """Append the days that the attendance available now closes to ``out_dir``; return all closed days.
+
+    The whole backlog is one batch, whatever its files and their order, so
+    only rows that arrive in a later run can be too late.
+    """
     districts = district_units(Tables(spark, data_dir)).select("unit_num", "name").distinct()
-    stream = daily_on_duty_stream(stream_table(spark, data_dir, "attendance", files_per_batch), districts, lateness)
+    stream = daily_on_duty_stream(stream_table(spark, data_dir, "attendance"), districts, lateness)
     query = (
         stream.writeStream.outputMode("append")
         .format("parquet")

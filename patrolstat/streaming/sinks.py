@@ -29,15 +29,16 @@ from pyspark.sql import types as T
 from patrolstat.sources.tables import SCHEMAS
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Read a raw table as a stream with its declared schema.
 
     The path is given as a one-character glob so that the table may be a
-    single Parquet file or a folder of part files.
+    single Parquet file or a folder of part files.  ``batch_bytes`` cuts a
+    backlog into batches of about that size; by default all of it is one.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
@@ -62,8 +63,8 @@ class UpdatedRowsSink:
             return None
 
     def _is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        commits = self._records(spark, "commits")
-        return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+        """Whether this batch has a record; its folder's name leads there, so no other record is read."""
+        return self._records(spark, f"commits/{batch_id}-*") is not None
 
     def _record(self, spark: SparkSession, kind: str, batch_id: int, path: str) -> None:
         record = spark.createDataFrame([(batch_id, path)], "batch_id long, path string")

@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from patrolstat.operators.relational import category_domain, densify_categories
 from patrolstat.plans import composition as c
 from patrolstat.plans import staffing
 from patrolstat.sources.tables import Tables
@@ -33,7 +34,7 @@ def test_race_comparison_is_sorted(spark, mid_dir):
 
 
 def test_zero_fill_blocked_by_null_race(spark):
-    from patrolstat.operators.relational import densify_categories
+
 
     counts = spark.createDataFrame(
         [(1, "A", 2), (1, None, 1), (2, "A", 3)], "g int, cat string, n long"
@@ -87,3 +88,19 @@ def test_unit_cutoff_is_a_parameter(spark, mid_dir):
     t = Tables(spark, mid_dir)
     few = {r.unit_id for r in c._officer_race_pct(t, resigned=True, max_unit_id=10).collect()}
     assert few and max(few) < 10
+
+
+def test_zero_fill_over_a_large_vocabulary(spark):
+    rows = spark.range(12_000).selectExpr("id % 2 as g", "cast(id as string) as cat", "1L as n")
+    got = densify_categories(rows, ["g"], "cat", "n", category_domain(rows, "cat"))
+    assert got.count() == 24_000 and got.where("n = 0").count() == 12_000
+
+
+def test_map_without_officers_has_null_features(spark, small_dir, tmp_path):
+    tables = Tables(spark, small_dir)
+    folder = str(tmp_path)
+    for name in ("areas", "police_units", "race_population"):
+        getattr(tables, name).write.parquet(f"{folder}/{name}.parquet")
+    tables.officers.limit(0).write.parquet(f"{folder}/officers.parquet")
+    (row,) = c.district_feature_collection_of(Tables(spark, folder)).collect()
+    assert row[0] == '{"type":"FeatureCollection","features":null}'

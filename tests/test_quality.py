@@ -41,9 +41,7 @@ def test_attendance_ingest_is_idempotent_and_covers_input(spark, odd_dir, tmp_pa
 
 def test_allegation_quarantine_reasons(spark, odd_dir, tmp_path):
     out = str(tmp_path / "links")
-    q.allegation_ingest(spark, odd_dir, out_dir=out)
-    folder = q.finished_attempt(spark, out, q.input_fingerprint(
-        spark, [f"{odd_dir}/allegations.parquet", f"{odd_dir}/officer_allegations.parquet"]))
+    folder = q.allegation_ingest(spark, odd_dir, out_dir=out).inputFiles()[0].rsplit("/clean/", 1)[0]
     bad = spark.read.parquet(f"{folder}/quarantine")
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"null officer_id", "unknown complaint"} and reasons
@@ -90,3 +88,19 @@ def test_input_fingerprint_tracks_file_changes(spark, tmp_path):
     empty = tmp_path / "empty"
     empty.mkdir()
     assert len(q.input_fingerprint(spark, [str(empty)])) == 24
+
+
+def test_ingest_tells_inputs_apart_and_keeps_bad_rows(spark, odd_dir, tmp_path, monkeypatch):
+    raw = spark.read.schema(SCHEMAS["attendance"]).parquet(f"{odd_dir}/attendance.parquet")
+    out = str(tmp_path / "out")
+    inputs = {"all": raw, "few": raw.limit(50), "bad": raw.withColumn("unit", F.lit("none"))}
+    counts = {}
+    for name, rows in inputs.items():
+        folder = tmp_path / name / "attendance.parquet"
+        rows.coalesce(1).write.parquet(str(folder))
+        for part in folder.glob("part-*"):
+            part.rename(folder / "part-00000")
+        counts[name] = q.attendance_ingest(spark, str(tmp_path / name), out_dir=out).count()
+    assert counts["all"] > counts["few"] > 0 == counts["bad"]
+    monkeypatch.setattr(q, "UNIT_PATTERN", "^none$")
+    assert q.attendance_ingest(spark, str(tmp_path / "bad"), out_dir=out).count() > 0

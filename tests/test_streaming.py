@@ -95,7 +95,7 @@ def test_daily_on_duty_closes_days(spark, odd_dir, tmp_path):
     write = _chunked_copy(spark, odd_dir, src, "attendance", "officer_id")
     for i in range(3):
         write(i)
-    days = jobs.run_daily_on_duty(spark, src, out, lateness="3 days", files_per_batch=None)
+    days = jobs.run_daily_on_duty(spark, src, out, lateness="3 days")
     rows = days.collect()
     assert rows
     assert len({(r.local_date, r.name) for r in rows}) == len(rows)
@@ -113,6 +113,24 @@ def test_daily_on_duty_closes_days(spark, odd_dir, tmp_path):
         assert r.n_shifts == want[(r.local_date, r.unit_num)]
 
 
+def test_daily_on_duty_does_not_depend_on_files(spark, odd_dir, tmp_path):
+    rows = read_table(spark, odd_dir, "attendance")
+    results = []
+    for files in (1, 6):
+        src = str(tmp_path / f"src{files}")
+        for name in ("areas", "police_units"):
+            read_table(spark, odd_dir, name).write.parquet(f"{src}/{name}.parquet")
+        rows.repartition(files).write.parquet(f"{src}/attendance.parquet")
+        days = jobs.run_daily_on_duty(spark, src, str(tmp_path / f"out{files}"))
+        results.append({(r.local_date, r.unit_num): (round(r.on_duty_hours or 0, 6), r.n_shifts) for r in days.collect()})
+    assert results[0] == results[1] and results[0]
+    # A row for a day that is closed already, made up for the test, comes too late.
+    late = rows.where("present_for_duty").orderBy("start_timestamp").where("start_timestamp is not null").limit(1)
+    late.write.mode("append").parquet(f"{tmp_path}/src1/attendance.parquet")
+    again = jobs.run_daily_on_duty(spark, f"{tmp_path}/src1", f"{tmp_path}/out1")
+    assert {(r.local_date, r.unit_num): (round(r.on_duty_hours or 0, 6), r.n_shifts) for r in again.collect()} == results[0]
+
+
 def test_local_day_start_is_midnight(spark):
     df = spark.createDataFrame([("2021-03-14 07:30:00",), ("2021-07-01 04:59:59",)], "s string").select(
         F.to_timestamp("s").alias("ts")

@@ -22,6 +22,8 @@ CASES = [
     (w.officer_model_table, w.OFFICER_MODEL_TABLE_SQL),
     (w.officer_model_preview, w.OFFICER_MODEL_PREVIEW_SQL),
     (w.officer_hours_histogram, w.OFFICER_HOURS_HISTOGRAM_SQL),
+    (w.allegation_count_histogram, w.ALLEGATION_COUNT_HISTOGRAM_SQL),
+    (w.allegation_count_nonnull_counts, w.ALLEGATION_COUNT_NONNULL_COUNTS_SQL),
 ]
 
 
@@ -77,3 +79,9 @@ def test_overlap_counts_match_brute_force(spark):
     assert got == want
     # The long shift overlaps every other valid shift of officer 1 but the last.
     assert got[(1, "c", h(-200), h(300))] == (1, 5)
+
+
+def test_feature_export_keeps_text_as_stored(spark, small_dir):
+    exported = w.officer_feature_export(spark, small_dir)
+    features = w.officer_features_of(w.Tables(spark, small_dir))
+    assert exported.exceptAll(features).isEmpty() and features.exceptAll(exported).isEmpty()
