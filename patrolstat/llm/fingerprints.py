@@ -8,6 +8,8 @@ can be compared with very long ones.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,14 @@ def as_text(prints: Column) -> Column:
     return F.concat_ws(",", F.transform(prints, lambda h: F.lower(F.hex(h))))
 
 
+def _range_of(value: Column, cuts: list[int]) -> Column:
+    """How many of the sorted ``cuts`` lie below ``value``: first among every n-th, then among the n that follow."""
+    n = isqrt(len(cuts)) + 1
+    coarse, fine = (F.lit(x).cast("array<long>") if x else F.array().cast("array<long>") for x in (cuts[::n], cuts))
+    start = F.greatest(F.size(F.filter(coarse, lambda cut: cut < value)) - 1, F.lit(0)) * n
+    return start + F.size(F.filter(F.slice(fine, start + 1, n), lambda cut: cut < value))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """(doc_id, text, next_text) of each row, where next is by descending doc_id, and the first after the last.
 
@@ -62,14 +72,13 @@ def with_next(docs: DataFrame) -> DataFrame:
     place = F.coalesce("doc_id", F.lit(-(1 << 63)))
     ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx(place, [k / ranges for k in range(1, ranges)], 100 * ranges)).first()[0] or []
-    part = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))).cast("array<long>"), lambda cut: cut < place))
-    firsts = [(row.part, row.first) for row in docs.groupBy(part.alias("part")).agg(F.max(place).alias("first")).orderBy("part").collect()]
-    guest = F.lit(None).cast("int")
-    for k, (_, first) in enumerate(firsts):
-        guest = F.when(place == first, firsts[(k + 1) % len(firsts)][0]).otherwise(guest)
+    part = _range_of(place, sorted(set(cuts)))
+    firsts = docs.groupBy(part.alias("part")).agg(F.max(place).alias("top")).orderBy("part").collect()
     rows = docs.withColumn("part", part).withColumn("guest", F.lit(False))
     if firsts:
-        rows = rows.union(docs.where(place.isin([first for _, first in firsts])).select("*", guest, F.lit(True)))
+        known = [row.top for row in firsts]
+        before = F.map_from_arrays(F.lit(known).cast("array<long>"), F.lit([row.part for row in firsts[1:] + firsts[:1]]).cast("array<int>"))
+        rows = rows.union(docs.where(place.isin(known)).select("*", before[place], F.lit(True)))
     order = Window.partitionBy("part").orderBy("guest", F.desc_nulls_last("doc_id"), "text")
     return rows.withColumn("next_text", F.lead("text").over(order)).where("not guest").select("doc_id", "text", "next_text")
 
