@@ -51,11 +51,6 @@ def local_year(ts: Column | str, zone: str = CITY_ZONE) -> Column:
     return F.year(local_date(ts, zone))
 
 
-def utc_day(ts: Column | str) -> Column:
-    """Whole days since 1970-01-01 UTC of an instant."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("long")
-
-
 def elapsed_hours(start: Column | str, end: Column | str) -> Column:
     """Hours from ``start`` to ``end`` as a double; null if either is null."""
     micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))

@@ -34,57 +34,6 @@ def map_vertices(polygon: Column | str, fn: PointFn) -> Column:
     )
 
 
-def _edge_codes(ring: Column, px: Column, py: Column) -> Column:
-    """Per edge: 2 if the point lies on it, 1 if a rightward ray crosses it, else 0.
-
-    The crossing rule is half-open in y, so a ray through a vertex counts
-    once.  Both tests share the sign of one cross product, so a point is
-    never both on an edge and across it.
-    """
-    n = F.size(ring)
-    first = F.slice(ring, 1, F.greatest(n - 1, F.lit(0)))
-    second = F.slice(ring, 2, F.greatest(n - 1, F.lit(0)))
-
-    def code(a: Column, b: Column) -> Column:
-        ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
-        cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
-        on_edge = (
-            (cross == 0)
-            & (px >= F.least(ax, bx))
-            & (px <= F.greatest(ax, bx))
-            & (py >= F.least(ay, by))
-            & (py <= F.greatest(ay, by))
-        )
-        up = (ay <= py) & (py < by) & (cross > 0)
-        down = (by <= py) & (py < ay) & (cross < 0)
-        return F.when(on_edge, F.lit(2)).when(up | down, F.lit(1)).otherwise(F.lit(0))
-
-    return F.zip_with(first, second, code)
-
-
-def _part_state(part: Column, px: Column, py: Column) -> Column:
-    """0 outside, 1 strictly inside (odd crossings), 2 or 3 on a boundary."""
-    codes = F.flatten(F.transform(part, lambda ring: _edge_codes(ring, px, py)))
-    return F.aggregate(
-        codes,
-        F.lit(0),
-        lambda acc, c: F.when(c == 2, acc.bitwiseOR(F.lit(2))).when(c == 1, acc.bitwiseXOR(F.lit(1))).otherwise(acc),
-    )
-
-
-def covers_point(polygon: Column | str, point: Column | str) -> Column:
-    """True when the point is inside the multipolygon or on its boundary.
-
-    Inside means inside some part's shell and not strictly inside one of its
-    holes; points on shell or hole edges count.  Coordinates are compared
-    exactly as stored.  A null point or polygon gives null.
-    """
-    pt = _col(point)
-    px, py = pt["x"], pt["y"]
-    inside = F.exists(_col(polygon), lambda part: _part_state(part, px, py) != 0)
-    return F.when(pt.isNotNull() & px.isNotNull() & py.isNotNull(), inside)
-
-
 def part_edges(polygon: Column | str) -> Column:
     """Edges of each part, all rings together: ``array<array<struct<ax, ay, bx, by>>>``.
 
@@ -113,7 +62,11 @@ def edges_in_band(edges: Column, lo: Column, hi: Column) -> Column:
 
 
 def covers_point_by_edges(edges: Column | str, point: Column | str) -> Column:
-    """As :func:`covers_point`, from per-part edge lists (see :func:`part_edges`).
+    """True when the point is inside the multipolygon of these edges (see :func:`part_edges`) or on its boundary.
+
+    Inside means inside some part's shell and not strictly inside one of its
+    holes; points on shell or hole edges count.  Coordinates are compared
+    exactly as stored.  A null point or polygon gives null.
 
     The edge lists may be cut to any horizontal band containing the point:
     only edges spanning the point's y can be crossed by its ray or hold it.
