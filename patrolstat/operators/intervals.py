@@ -1,28 +1,37 @@
-"""Point-in-interval join: match events to every same-key interval containing them.
+"""Joins and counts on time intervals that share a key.
 
-A plain join on the key compares each event with every interval of that
-key, which for a busy key (an officer with thousands of shifts) is a large
-per-key product.  Instead both sides get a time bucket:
-
-* an interval is exploded to the buckets it touches (usually one or two),
-* an event falls in exactly one bucket,
-
-and the sides are equi-joined on ``(key, bucket)`` with the exact range
-test as a residual filter.  Each matching pair is produced exactly once,
-because an event lives in a single bucket.  Intervals that touch more than
-``max_buckets`` buckets are rare; they skip the explosion and are joined on
-the key alone, so one runaway interval cannot multiply into thousands of
-rows.  Both paths are exact and their union is the answer.
+A plain join on the key compares each event with every interval of that key,
+which for a busy key (an officer with thousands of shifts) is a large per-key
+product.  Instead both sides get a time bucket, and the bucket's width follows
+the interval's length: a shift of hours lies in one or two buckets of a day, an
+interval of years in a few dozen wider ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from functools import reduce
 
-from patrolstat.session import stored
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 DAY_MICROS = 86_400_000_000
+#: Buckets of each level are 2**LEVEL_BITS times as wide as those of the level below.
+LEVEL_BITS = 6
+#: Every timestamp lies within so many microseconds of the epoch.
+TIME_MICROS = 10_000 * 366 * DAY_MICROS
+
+
+def _valid(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Rows with a key that don't end before they start; a null in any of the three fails the test."""
+    return intervals.where(F.col(key).isNotNull() & (F.col(start) <= F.col(end)))
+
+
+def _bucket(ts: str, bucket_micros: int) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / bucket_micros)
+
+
+def _widened(bucket: Column, level: Column) -> Column:
+    return F.call_function("shiftright", bucket, level * LEVEL_BITS)
 
 
 def events_in_intervals(
@@ -33,37 +42,35 @@ def events_in_intervals(
     start: str,
     end: str,
     bucket_micros: int = DAY_MICROS,
-    max_buckets: int = 8,
 ) -> DataFrame:
     """Inner join of events to intervals with ``start <= ts <= end`` on equal ``key``.
 
     Both ends are inclusive.  Null keys, null times, and intervals that end
     before they start never match.  The output carries every column of both
     inputs once (``key`` appears once); other column names must not clash.
+
+    An interval takes the lowest level on which it touches at most
+    ``2**LEVEL_BITS`` buckets, and gets one row for each of them.  An event
+    gets one row a level, so each matching pair meets in exactly one bucket.
     """
-    b = F.lit(bucket_micros)
-    ev = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
-        "__bucket", F.floor(F.unix_micros(F.col(ts)) / b)
-    )
-    iv = intervals.where(
-        F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
-    ).withColumns(
-        {
-            "__b0": F.floor(F.unix_micros(F.col(start)) / b),
-            "__b1": F.floor(F.unix_micros(F.col(end)) / b),
-        }
+    levels = 1
+    while (2 * TIME_MICROS // bucket_micros) >> (LEVEL_BITS * (levels - 1)) >= 1 << LEVEL_BITS:
+        levels += 1
+    numbers = [F.lit(k) for k in range(levels)]
+
+    at = _bucket(ts, bucket_micros)
+    places = F.array(*[F.struct(k.alias("__level"), _widened(at, k).alias("__bucket")) for k in numbers])
+    placed = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select("*", F.inline(places))
+
+    first, last = _bucket(start, bucket_micros), _bucket(end, bucket_micros)
+    too_long = [(_widened(last, k) - _widened(first, k) >= 1 << LEVEL_BITS).cast("int") for k in numbers[:-1]]
+    level = reduce(Column.__add__, too_long, F.lit(0))
+    touched = _valid(intervals, key, start, end).withColumn("__level", level)
+    touched = touched.withColumn(
+        "__bucket", F.explode(F.sequence(_widened(first, F.col("__level")), _widened(last, F.col("__level"))))
     )
     in_range = (F.col(start) <= F.col(ts)) & (F.col(ts) <= F.col(end))
-
-    short = iv.where(F.col("__b1") - F.col("__b0") < max_buckets).select(
-        *intervals.columns, F.explode(F.sequence(F.col("__b0"), F.col("__b1"))).alias("__bucket")
-    )
-    near = ev.join(short, [key, "__bucket"]).where(in_range).drop("__bucket")
-
-    long = iv.where(F.col("__b1") - F.col("__b0") >= max_buckets).select(*intervals.columns)
-    far = ev.drop("__bucket").join(long, key).where(in_range)
-
-    return near.unionByName(far)
+    return placed.join(touched, [key, "__level", "__bucket"]).where(in_range).drop("__level", "__bucket")
 
 
 def overlap_counts(
@@ -73,76 +80,41 @@ def overlap_counts(
     end: str,
     others: tuple[str, ...] = (),
     bucket_micros: int = DAY_MICROS,
-    max_buckets: int = 8,
 ) -> DataFrame:
     """Per distinct interval: how many other rows of the same key overlap it.
 
     Rows are collapsed to distinct ``(key, start, end, *others)`` with their
     number of copies ``n_rows``.  Two rows overlap when each starts no later
     than the other ends (both ends inclusive, as in
-    :func:`events_in_intervals`).  ``n_overlapping`` is ``n_rows - 1`` (the
-    copies overlap one another) plus the copies of every other distinct
-    interval of the key that overlaps this one.  Rows with a null key or
-    time, or ending before they start, are left out.
-
-    Pairs are found with the same time buckets as the event join: two
-    overlapping intervals share the bucket of the later start, and the pair
-    is kept only there, so it is produced once per direction without a
-    per-key product.  Intervals of ``max_buckets`` buckets or more are
-    joined on the key alone.
+    :func:`events_in_intervals`); copies overlap one another.  Rows with a
+    null key or time, or ending before they start, are left out.
+
+    No pairs are made: the rows that overlap an interval are those that start
+    by its end, less those that end before its start, less the row itself.
+    Both numbers are running counts over the key's starts and ends.  They are
+    taken within each time bucket and added to the totals of the buckets
+    before it, so a key with very many rows is spread over its buckets.
     """
     ident = [key, start, end, *others]
-    b = F.lit(bucket_micros)
-    # The distinct intervals feed six join inputs; they are written once to
-    # the working folder so the input is scanned and aggregated only once.
-    d = stored(
-        intervals.where(
-            F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
-        )
-        .groupBy(*ident)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumns(
-            {
-                "__b0": F.floor(F.unix_micros(F.col(start)) / b),
-                "__b1": F.floor(F.unix_micros(F.col(end)) / b),
-            }
-        ),
-        "distinct_intervals",
-    )
-    is_short = F.col("__b1") - F.col("__b0") < max_buckets
-
-    def other(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c).alias(f"__o_{c}") for c in df.columns])
-
-    def o(c: str) -> Column:
-        return F.col(f"__o_{c}")
-
-    overlap = (F.col(start) <= o(end)) & (o(start) <= F.col(end))
-    same = F.lit(True)
-    for c in [start, end, *others]:
-        same = same & F.col(c).eqNullSafe(o(c))
-
-    short = d.where(is_short).withColumn("__bucket", F.explode(F.sequence("__b0", "__b1")))
-    long = d.where(~is_short)
-    near = short.join(
-        other(short),
-        (F.col(key) == o(key))
-        & (F.col("__bucket") == o("__bucket"))
-        & (F.col("__bucket") == F.greatest("__b0", o("__b0")))
-        & overlap
-        & ~same,
+    distinct = _valid(intervals, key, start, end).groupBy(*ident).agg(F.count(F.lit(1)).alias("n_rows"))
+    # At equal times starts come before ends, so touching intervals overlap.
+    ends = F.array(
+        F.struct(F.col(start).alias("__at"), F.lit(False).alias("__ends")),
+        F.struct(F.col(end).alias("__at"), F.lit(True).alias("__ends")),
     )
-    long_with_any = long.join(other(d), (F.col(key) == o(key)) & overlap & ~same)
-    short_with_long = d.where(is_short).join(other(long), (F.col(key) == o(key)) & overlap)
-
-    def contributions(pairs: DataFrame) -> DataFrame:
-        return pairs.select(*ident, F.lit(None).cast("long").alias("n_rows"), o("n_rows").alias("__w"))
-
-    own = d.select(*ident, "n_rows", (F.col("n_rows") - 1).alias("__w"))
-    return (
-        own.unionByName(contributions(near))
-        .unionByName(contributions(long_with_any))
-        .unionByName(contributions(short_with_long))
-        .groupBy(*ident)
-        .agg(F.max("n_rows").alias("n_rows"), F.sum("__w").alias("n_overlapping"))
+    points = distinct.select("*", F.inline(ends)).withColumn("__bucket", _bucket("__at", bucket_micros))
+    started = F.sum(F.when(~F.col("__ends"), F.col("n_rows")).otherwise(0))
+    ended = F.sum(F.when(F.col("__ends"), F.col("n_rows")).otherwise(0))
+
+    earlier = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = points.groupBy(key, "__bucket").agg(started.alias("__started"), ended.alias("__ended"))
+    totals = totals.select(
+        key,
+        "__bucket",
+        F.coalesce(F.sum("__started").over(earlier), F.lit(0)).alias("__started"),
+        F.coalesce(F.sum("__ended").over(earlier), F.lit(0)).alias("__ended"),
     )
+    within = Window.partitionBy(key, "__bucket").orderBy("__at", "__ends")
+    counted = points.withColumns({"__s": started.over(within), "__e": ended.over(within)}).join(totals, [key, "__bucket"])
+    share = F.when(F.col("__ends"), F.col("__started") + F.col("__s")).otherwise(-F.col("__ended") - F.col("__e"))
+    return counted.groupBy(*ident, "n_rows").agg((F.sum(share) - 1).alias("n_overlapping"))

@@ -81,6 +81,35 @@ def test_overlap_counts_match_brute_force(spark):
     assert got[(1, "c", h(-200), h(300))] == (1, 5)
 
 
+def test_events_match_intervals_of_any_length(spark):
+    from datetime import datetime, timedelta
+
+    from patrolstat.operators.intervals import events_in_intervals
+
+    t0 = datetime(1969, 12, 20, 6, 0)
+
+    def h(x):
+        return t0 + timedelta(hours=x)
+
+    # Made-up shifts of hours, weeks, months, years and centuries, and events at and next to their ends.
+    lengths = [0, 8, 30, 24 * 21, 24 * 63, 24 * 64, 24 * 65, 24 * 400, 24 * 365 * 12, 24 * 365 * 300]
+    shifts = [(k % 2, k, h(7 * k), h(7 * k + n)) for k, n in enumerate(lengths)]
+    shifts += [(0, 90, h(5), h(4)), (0, 91, None, h(4)), (0, 92, h(4), None), (None, 93, h(0), h(9))]
+    times = {t + timedelta(microseconds=d) for s in shifts for t in s[2:] if t for d in (-1, 0, 1)}
+    events = [(k, t) for k in (0, 1, None) for t in [*times, None]]
+    got = events_in_intervals(
+        spark.createDataFrame(events, "officer long, at timestamp"),
+        spark.createDataFrame(shifts, "officer long, shift long, start timestamp, end timestamp"),
+        "officer", "at", "start", "end",
+    )
+    want = [
+        (k, t, s) for k, t in events for officer, s, a, b in shifts
+        if None not in (k, t, a, b) and k == officer and a <= t <= b
+    ]
+    assert sorted(tuple(r) for r in got.select("officer", "at", "shift").collect()) == sorted(want)
+    assert len(want) > 100
+
+
 def test_feature_export_keeps_text_as_stored(spark, small_dir):
     exported = w.officer_feature_export(spark, small_dir)
     features = w.officer_features_of(w.Tables(spark, small_dir))
