@@ -62,13 +62,16 @@ def events_in_intervals(
     places = F.array(*[F.struct(k.alias("__level"), _widened(at, k).alias("__bucket")) for k in numbers])
     placed = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select("*", F.inline(places))
 
-    first, last = _bucket(start, bucket_micros), _bucket(end, bucket_micros)
-    too_long = [(_widened(last, k) - _widened(first, k) >= 1 << LEVEL_BITS).cast("int") for k in numbers[:-1]]
-    level = reduce(Column.__add__, too_long, F.lit(0))
-    touched = _valid(intervals, key, start, end).withColumn("__level", level)
-    touched = touched.withColumn(
-        "__bucket", F.explode(F.sequence(_widened(first, F.col("__level")), _widened(last, F.col("__level"))))
+    touched = _valid(intervals, key, start, end).withColumns(
+        {"__first": _bucket(start, bucket_micros), "__last": _bucket(end, bucket_micros)}
     )
+    first, last = F.col("__first"), F.col("__last")
+    # Most intervals are short: only others go through the levels.
+    too_long = [(_widened(last, k) - _widened(first, k) >= 1 << LEVEL_BITS).cast("int") for k in numbers[:-1]]
+    level = F.when(last - first < 1 << LEVEL_BITS, 0).otherwise(reduce(Column.__add__, too_long, F.lit(0)))
+    touched = touched.withColumn("__level", level)
+    buckets = F.sequence(_widened(first, F.col("__level")), _widened(last, F.col("__level")))
+    touched = touched.select(*intervals.columns, "__level", F.explode(buckets).alias("__bucket"))
     in_range = (F.col(start) <= F.col(ts)) & (F.col(ts) <= F.col(end))
     return placed.join(touched, [key, "__level", "__bucket"]).where(in_range).drop("__level", "__bucket")
 
