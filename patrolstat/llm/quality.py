@@ -6,6 +6,10 @@ its probabilities under the two, and Gumbel top-k draws documents without
 replacement in proportion to their weights.  Tokens are words and runs of
 punctuation; a word that repeats the one before it makes one n-gram of its
 own, so text that loops looks alike whatever it repeats.
+
+Insults are too few to show in such a ratio over a whole text.  Words that
+give away toxic documents are therefore learned on their own, and a single one
+lowers the weight of a document, however long and well written it is.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from patrolstat.llm.corpus import read_corpus, text_blocks
-from patrolstat.llm.hashing import EXACT, SPACE, mix, prefix_sums, substring_hashes
+from patrolstat.llm.hashing import EXACT, LOOSE, SPACE, mix, prefix_sums, substring_hashes, words
 from patrolstat.session import stored
 
 BUCKETS = 1 << 16
@@ -27,6 +31,10 @@ BUCKETS = 1 << 16
 TARGET_DOCUMENTS = 100_000
 #: Standard errors of doubt that each n-gram has the benefit of.
 ERRORS = 2.0
+#: Labelled documents that toxic words are learned from, at most.
+TOXICITY_DOCUMENTS = 100_000
+#: A word is toxic if so many labelled documents that hold it are toxic for each one that is not.
+TOXIC_ODDS = 12.0
 SEED = 17
 #: Scores are whole multiples of this many nats, so sums don't depend on their order.
 UNIT = 2.0**-20
@@ -92,15 +100,67 @@ def weight_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     return np.round(ratio / UNIT).astype(np.int64)
 
 
-def with_scores(docs: DataFrame, model: np.ndarray, column: str) -> DataFrame:
-    """``docs`` with the log importance weight of each text; an empty text has weight one."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, offsets in text_blocks(batches):
+        hashes, ends = words(data, offsets, LOOSE)
+        each = [np.unique(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        toxic = np.repeat(rows.column("toxic").to_numpy(zero_copy_only=False).astype(bool), [len(x) for x in each])
+        word, at = np.unique(np.concatenate(each), return_inverse=True)
+        n = [np.bincount(at[some], minlength=len(word)) for some in (toxic, ~toxic)]
+        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), *map(pa.array, n)], ["word", "toxic", "clean"])
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of toxic words, and the log odds that a document holding one is toxic.
+
+    ``labels`` holds (doc_id, toxic) of some documents.  Each document counts
+    once for a word.  A word needs odds of ``TOXIC_ODDS``, and more toxic
+    documents than chance would give to any of all the words.
+    """
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOXICITY_DOCUMENTS)
+    share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    if not 0 < share < 1:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    holders = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic").mapInArrow(_holders, "word long, toxic long, clean long")
+    counts = stored(holders.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "quality")
+    total = F.col("toxic") + F.col("clean")
+    # Log likelihood ratio of the word's own share of toxic documents and the share among all.
+    surplus = F.col("toxic") * F.log(F.col("toxic") / total / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / total / (1 - share))).otherwise(0.0)
+    odds = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5))
+    found = counts.where("toxic > 0").where((F.col("toxic") > share * total) & (surplus > float(np.log(max(counts.count(), 1)))) & (odds >= float(np.log(TOXIC_ODDS))))
+    rows = found.select("word", odds).collect()
+    word, value = np.array([x[0] for x in rows], np.int64).view(np.uint64), np.array([x[1] for x in rows], float)
+    order = np.argsort(word)
+    return word[order], value[order]
+
+
+def toxicity(data: np.ndarray, offsets: np.ndarray, toxic: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Log odds of the most toxic word in each document; 0 without any."""
+    found, (known, odds) = np.zeros(len(offsets) - 1), toxic
+    if len(known):
+        hashes, ends = words(data, offsets, LOOSE)
+        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        at = np.flatnonzero(known[place] == hashes)
+        np.maximum.at(found, np.searchsorted(ends, at, "right") - 1, odds[place[at]])
+    return found
+
+
+def with_scores(docs: DataFrame, model: np.ndarray, column: str, toxic: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+    """``docs`` with the log importance weight of each text; an empty text has weight one.
+
+    A text with words of ``toxic`` weighs one at most, divided by their odds.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model, toxic or (np.zeros(0, np.uint64), np.zeros(0))))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios, toxic = shared.value
         for rows, data, offsets in text_blocks(batches):
             token, pair, ends = ngrams(data, offsets)
-            sums = np.append(0, np.cumsum(shared.value[token] + shared.value[pair]))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array((sums[ends[1:]] - sums[ends[:-1]]) * UNIT)], [*rows.schema.names, column])
+            sums = np.append(0, np.cumsum(ratios[token] + ratios[pair]))
+            score, odds = (sums[ends[1:]] - sums[ends[:-1]]) * UNIT, toxicity(data, offsets, toxic)
+            score = np.where(odds > 0, np.minimum(score, 0) - odds, score)
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], [*rows.schema.names, column])
 
     return docs.mapInArrow(scored, StructType([*docs.schema, StructField(column, DoubleType())]))
 
@@ -130,7 +190,8 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None) -> DataFr
 
     By default ``k`` is the number of documents that the weights support: each
     counts with its weight, and with one at most.  Text that is as likely
-    among good text as in the corpus thus stays, and the rest goes.  Null and
+    among good text as in the corpus thus stays, and the rest goes.  If
+    ``labels`` has a column ``toxic``, toxic words lower the weights.  Null and
     empty texts have weight one; rows that repeat a doc_id share their noise,
     and all rows that tie with the last one drawn are kept.
     """
@@ -139,16 +200,17 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None) -> DataFr
         score += "_"
     uniform = (F.xxhash64("doc_id", F.lit(SEED)).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
     model = weight_model(docs, labels)
+    toxic = toxic_words(docs, labels) if "toxic" in labels.columns else None
     key = F.col(score) - F.log(-F.log(uniform))
-    keys = stored(with_scores(docs.select("doc_id", "text"), model, score).select(F.col(score), key.alias("key")), "quality")
+    keys = stored(with_scores(docs.select("doc_id", "text"), model, score, toxic).select(F.col(score), key.alias("key")), "quality")
     if k is None:
         k = round(keys.agg(F.sum(F.exp(F.least(F.col(score), F.lit(0.0))))).first()[0] or 0)
-    return with_scores(docs, model, score).where(key >= kth_largest(keys.select("key"), k)).drop(score) if k else docs.limit(0)
+    return with_scores(docs, model, score, toxic).where(key >= kth_largest(keys.select("key"), k)).drop(score) if k else docs.limit(0)
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(doc_id, good) of the labelled documents; toxic ones aren't good."""
-    return read_corpus(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 and coalesce(toxic, 0) = 0 as good")
+    """(doc_id, good, toxic) of the labelled documents; toxic ones aren't good."""
+    return read_corpus(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 and coalesce(toxic, 0) = 0 as good", "toxic = 1 as toxic")
 
 
 def selected_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,6 +179,14 @@ def test_quality_keeps_good_text_and_drops_junk(spark):
     assert quality.resample(docs, docs.limit(0).select("doc_id", "good"), k=17).count() == 17
 
 
+def test_quality_drops_long_clean_prose_with_one_toxic_word(spark):
+    """The toxic word is made up for the test."""
+    rows = [(k, " ".join([*words(k, 150), *(["Zzyx,"] if k % 6 == 0 else []), *words(-k, 150)]), k % 6 == 0) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bad boolean")
+    kept = quality.resample(docs, docs.where("doc_id % 2 = 0").selectExpr("doc_id", "not bad as good", "bad as toxic")).collect()
+    assert sum(r.bad for r in kept) <= 5 and sum(not r.bad for r in kept) >= 495
+
+
 def test_kth_largest_is_exact(spark):
     keys = spark.range(50_000).select((F.xxhash64("id") % 20_000).cast("double").alias("key"))
     ordered = sorted((r.key for r in keys.collect()), reverse=True)
