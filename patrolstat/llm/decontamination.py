@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstat.llm.corpus import read_corpus, text_blocks, text_bytes
@@ -95,10 +95,15 @@ class Benchmark:
                 yield int(doc[a]), int(item[a]), share, len(found)
 
 
+def caseless(text: Column) -> Column:
+    """``text`` in capitals of all alphabets, where ``ß`` equals ``SS``."""
+    return F.upper(text)
+
+
 def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[Benchmark]:
     """Seeds of all items, in blocks of bounded size; items without words hold none."""
     ids, texts, size = [], [], 0
-    for item_id, text in benchmark.select("item_id", "text").distinct().toLocalIterator():
+    for item_id, text in benchmark.select("item_id", caseless(F.col("text")).alias("text")).distinct().toLocalIterator():
         ids.append(item_id)
         texts.append(text)
         size += len(text or "")
@@ -130,23 +135,27 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, coverage: float = COVE
                     columns = [rows.column(0).take(pa.array(doc)), pa.array([shared.value.ids[i] for i in item], pa.int64()), pa.array(share), pa.array(n)]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "coverage", "n_tiles"])
 
-        out = out.union(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(found, schema))
+        out = out.union(docs.select(F.col("doc_id").cast("long"), caseless(F.col("text")).alias("text")).mapInArrow(found, schema))
     return out
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The rows of ``docs`` that hold too little of every item, with all their columns."""
+    columns, matched = docs.columns, "matched_text"
+    while matched in columns:
+        matched += "_"
+    docs = docs.withColumn(matched, caseless(F.col("text")))
     for block in benchmark_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for rows, data, offsets in text_blocks(batches):
+            for rows, data, offsets in text_blocks(batches, matched):
                 keep = np.ones(rows.num_rows, bool)
                 keep[[hit[0] for hit in shared.value.find(*shingles(*words(data, offsets, LOOSE)), coverage)]] = False
                 yield rows.filter(pa.array(keep))
 
         docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+    return docs.select(columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,14 @@ def test_tiling_catches_reordered_passages(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, bench).collect()) == [2, 3, 4]
 
 
+def test_copies_in_capitals_match_in_every_alphabet(spark):
+    item = "el niño comió después und die Straße führt über Ödland où l'été s'achève"
+    docs = spark.createDataFrame([(1, item.upper()), (2, item), (3, "ÉTÉ " * 20)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert sorted(tuple(r) for r in decontamination.contaminations(docs, bench).collect()) == [(1, 7, 1.0, 1), (2, 7, 1.0, 1)]
+    assert [tuple(r) for r in decontamination.without_benchmark(docs, bench).collect()] == [(3, "ÉTÉ " * 20)]
+
+
 def test_longest_tile_goes_first():
     pairs = np.array([(i, i + 10) for i in range(6)] + [(i, i + 30) for i in range(4)])
     assert decontamination.tiles(pairs[:, 0], pairs[:, 1], 5) == [(0, 10, 10)]
