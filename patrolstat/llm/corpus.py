@@ -35,8 +35,8 @@ def once(value: Column, then: Callable[[Column], Column]) -> Column:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of a string column and the offsets of its rows; null reads as empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """Bytes of a string or binary column and the offsets of its rows; null reads as empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     if data is None or not len(column):
