@@ -20,6 +20,7 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
     "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
 }
 BLOCK_BYTES = 2 << 20
 
