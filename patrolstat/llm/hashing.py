@@ -55,8 +55,8 @@ def substring_hashes(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     return mix((sums[stops] - sums[starts]) * _powers(_INVERSE, len(sums))[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in a block, and the offsets of each document's words."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a block start and stop; none crosses documents."""
     word = ~SPACE[data]
     first = word.copy()
     first[1:] &= ~word[:-1]
@@ -65,7 +65,12 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = FOLDED) ->
     last = word.copy()
     last[:-1] &= ~word[1:]
     last[edges[1:] - 1] = word[edges[1:] - 1]
-    starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in a block, and the offsets of each document's words."""
+    starts, stops = word_spans(data, offsets)
     hashes = substring_hashes(prefix_sums(data, table), starts, stops)
     return hashes, np.searchsorted(starts, offsets)
 

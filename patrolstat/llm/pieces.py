@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstat.llm.corpus import read_corpus, text_blocks, text_bytes
+from patrolstat.llm.corpus import read_corpus, spread, text_blocks, text_bytes
 from patrolstat.llm.hashing import EXACT, prefix_sums, substring_hashes
 
 MODEL = "piece_bpe_32k.model"
@@ -33,12 +33,6 @@ _NONE = np.iinfo(np.int32).max
 codecs.register_error("replace-bytes", lambda e: ("\ufffd", e.start + 1))
 
 
-def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, ``sizes`` of them, in one array."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 class Pieces:
     """A vocabulary's merges and surfaces as arrays."""
 
