@@ -51,6 +51,11 @@ def local_year(ts: Column | str, zone: str = CITY_ZONE) -> Column:
     return F.year(local_date(ts, zone))
 
 
+def local_midnight(date: Column | str, zone: str = CITY_ZONE) -> Column:
+    """The instant at which a calendar date starts in ``zone``."""
+    return F.to_utc_timestamp(F.timestamp_micros(F.unix_date(_col(date)).cast("long") * F.lit(MICROS_PER_DAY)), zone)
+
+
 def elapsed_hours(start: Column | str, end: Column | str) -> Column:
     """Hours from ``start`` to ``end`` as a double; null if either is null."""
     micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))

@@ -9,6 +9,7 @@ interval of years in a few dozen wider ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -121,3 +122,27 @@ def overlap_counts(
     counted = points.withColumns({"__s": started.over(within), "__e": ended.over(within)}).join(totals, [key, "__bucket"])
     share = F.when(F.col("__ends"), F.col("__started") + F.col("__s")).otherwise(-F.col("__ended") - F.col("__e"))
     return counted.groupBy(*ident, "n_rows").agg((F.sum(share) - 1).alias("n_overlapping"))
+
+
+def merged_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end: str, **totals: Column) -> DataFrame:
+    """Join intervals of equal ``keys`` that overlap or touch, directly or through others, into one.
+
+    Returns the keys, the first ``start``, the last ``end``, and for each name
+    in ``totals`` the sum of its column over the merged rows.  Rows with a null
+    key or time, or ending before they start, are left out.
+
+    Intervals are merged by the day they start on first.  What is left of a day
+    are separate stretches, few however many rows it had, so that the second
+    merge, over all days of a key, stays small for the busiest key too.
+    """
+    keys = list(keys)
+    valid = intervals.where(F.col(start) <= F.col(end)).dropna(subset=keys)
+    rows = valid.select(*keys, start, end, *[value.alias(name) for name, value in totals.items()])
+    for group in ([*keys, "__bucket"], keys):
+        order = Window.partitionBy(*group).orderBy(start, end)
+        reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.withColumn("__bucket", _bucket(start, DAY_MICROS)).withColumn("__new", (F.col(start) > reached).cast("int"))
+        rows = rows.withColumn("__part", F.coalesce(F.sum("__new").over(order), F.lit(0)))
+        sums = [F.sum(name).alias(name) for name in totals]
+        rows = rows.groupBy(*group, "__part").agg(F.min(start).alias(start), F.max(end).alias(end), *sums).drop("__part", "__bucket")
+    return rows
