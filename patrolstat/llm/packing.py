@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from patrolstat.llm.corpus import read_corpus
 
@@ -27,17 +29,34 @@ END_ID = 1
 #: Tokens that are packed together.
 POOL_TOKENS = 1 << 22
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary in the form of another library, slower but able to split any text.
+FULL_VOCABULARY = "byte_bpe_50k.json"
+#: Tokens that stand for a whole string.
+SPECIAL = {"<|endoftext|>": 50256}
+#: Longer runs of white space are beyond the faster library.
+MAX_SPACE = 100_000
 #: How texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 @cache
-def encoding(tokenizer_dir: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of ``tokenizer_dir``; strings of special tokens count as text."""
+def _fast(tokenizer_dir: str) -> tiktoken.Encoding:
     with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+
+
+@cache
+def _full(tokenizer_dir: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(tokenizer_dir, FULL_VOCABULARY))
+
+
+def token_ids(text: str, tokenizer_dir: str) -> np.ndarray:
+    """Ids of a text in the byte-level vocabulary of ``tokenizer_dir``."""
+    if len(text) > MAX_SPACE and re.search(rf"\s{{{MAX_SPACE}}}", text):
+        return np.array(_full(tokenizer_dir).encode(text, add_special_tokens=False).ids, np.uint32)
+    return _fast(tokenizer_dir).encode_to_numpy(text, allowed_special="all")
 
 
 class OpenWindows:
@@ -120,12 +139,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW) ->
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(tokenizer_dir).encode_to_numpy
         sequence = TaskContext.get().partitionId() << 33
         pool, size = [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py() or "", disallowed_special=())
+                ids = token_ids(text.as_py() or "", tokenizer_dir)
                 pool.append((doc, np.append(ids, END_ID).astype("<u4")))
                 size += len(ids) + 1
                 if size >= POOL_TOKENS:

@@ -117,10 +117,11 @@ def test_best_fit_takes_the_tightest_window():
 def test_tokens_agree_on_unusual_text():
     folder, draw = os.environ["TOKENIZER_DIR"], random.Random(3)
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    marks = " \t\n\r \u0085 　a1é中²½Ⅷ'’sT😀́_-"
-    for _ in range(300):
-        text = "".join(draw.choices(marks, k=30))
-        assert packing.encoding(folder).encode_ordinary(text) == plain.encode(text, add_special_tokens=False).ids
+    marks = [*" \t\n\r \u0085 　a1é中²½Ⅷ'’sT😀́_-", "<|endoftext|>", "<|"]
+    texts = ["".join(draw.choices(marks, k=30)) for _ in range(300)]
+    texts += [f"a{c * 2_000_000}{end}" for c in " \n" for end in ("", "b")] + ["x" * 200_000, "<|endoftext|>"]
+    for text in texts:
+        assert packing.token_ids(text, folder).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_tiling_catches_reordered_passages(spark):
