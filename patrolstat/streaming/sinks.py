@@ -63,8 +63,12 @@ class UpdatedRowsSink:
             return None
 
     def _is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether this batch has a record; its folder's name leads there, so no other record is read."""
-        return self._records(spark, f"commits/{batch_id}-*") is not None
+        """Whether this batch has a record; its folder's name leads there, so no other record is read.
+
+        A folder alone proves nothing: it is there before the record is complete.
+        """
+        records = self._records(spark, f"commits/{batch_id}-*")
+        return records is not None and not records.where(F.col("batch_id") == batch_id).isEmpty()
 
     def _record(self, spark: SparkSession, kind: str, batch_id: int, path: str) -> None:
         record = spark.createDataFrame([(batch_id, path)], "batch_id long, path string")

@@ -8,10 +8,12 @@ late and repeated rows), and restarts on the same checkpoint.
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patrolstat.plans import geography, workload
 from patrolstat.sources.tables import Tables, read_table
 from patrolstat.streaming import jobs
+from patrolstat.streaming.sinks import UpdatedRowsSink
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -56,6 +58,26 @@ def test_officer_hours_with_snapshots_every_batch(spark, odd_dir, tmp_path):
     assert_same_rows(spark_rows(final), spark_rows(want))
 
 
+def test_interrupted_commit_loses_nothing(spark, odd_dir, tmp_path):
+    """A job that dies while it writes a commit record leaves a folder without the record."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    read_table(spark, odd_dir, "attendance").write.parquet(f"{src}/attendance.parquet")
+    os.makedirs(f"{out}/result/commits/0-dead/_temporary/0/task")
+    os.makedirs(f"{out}/result/snapshot_commits/0-dead/_temporary/0")
+    want = spark_rows(workload.officer_yearly_hours_of(Tables(spark, odd_dir)))
+    assert want
+    assert_same_rows(spark_rows(jobs.run_officer_hours(spark, src, out)), want)
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    sink = UpdatedRowsSink(str(tmp_path), ["name"], schema)
+    os.makedirs(tmp_path / "commits" / "3-dead" / "_temporary")
+    for n in (5, 6):
+        sink(spark.createDataFrame([("a", n)], schema), 3)
+    assert [tuple(r) for r in sink.result(spark).collect()] == [("a", 5)]
+
+
 def test_district_counts_stream_survives_restart(spark, odd_dir, tmp_path):
     src = str(tmp_path / "src")
     out = str(tmp_path / "out")
