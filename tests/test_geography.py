@@ -1,6 +1,8 @@
+import cmath
 import json
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +154,46 @@ def test_gauss_kruger_central_meridian_is_meridian_arc(spark):
     assert p.y == pytest.approx(5_318_000, rel=2e-3)
 
 
+def exact_gauss_kruger(lon, lat):
+    """Easting and northing by the definition of the projection, without a series.
+
+    The transverse Mercator map is the one conformal map that turns the central
+    meridian into its arc length: northing + i * easting is that arc, integrated
+    up to the complex latitude whose isometric latitude is q + i * longitude.
+    """
+    lon, lat = math.radians(lon), math.radians(lat)
+    a, e2 = 6378137.0, (2 - 1 / 298.257223563) / 298.257223563
+    nu = a / math.sqrt(1 - e2 * math.sin(lat) ** 2)
+    wgs = np.array([nu * math.cos(lat) * math.cos(lon), nu * math.cos(lat) * math.sin(lon), nu * (1 - e2) * math.sin(lat)])
+    rx, ry, rz = (math.radians(s / 3600) for s in (0.202, 0.045, -2.455))
+    turn = np.array([[1, -rz, ry], [rz, 1, -rx], [-ry, rx, 1]])
+    x, y, z = np.linalg.solve((1 + 6.7e-6) * turn, wgs - [598.1, 73.7, 418.2])
+
+    a, f = 6377397.155, 1 / 299.1528128
+    e2 = f * (2 - f)
+    phi, p = math.atan2(z, math.hypot(x, y)), math.hypot(x, y)
+    for _ in range(20):
+        phi = math.atan2(z + e2 * a / math.sqrt(1 - e2 * math.sin(phi) ** 2) * math.sin(phi), p)
+    e = math.sqrt(e2)
+    target = math.atanh(math.sin(phi)) - e * math.atanh(e * math.sin(phi)) + 1j * (math.atan2(y, x) - math.radians(9))
+    w = cmath.asin(cmath.tanh(target)) if abs(target.imag) < math.pi / 2 else math.pi - cmath.asin(cmath.tanh(target))
+    for _ in range(30):
+        error = target - (2 * cmath.atanh(cmath.tan(w / 2)) - e * cmath.atanh(e * cmath.sin(w)))
+        error = complex(error.real, (error.imag + math.pi / 2) % math.pi - math.pi / 2)
+        w += error * cmath.cos(w) * (1 - e2 * cmath.sin(w) ** 2) / (1 - e2)
+    node, weight = np.polynomial.legendre.leggauss(60)
+    arc = w / 2 * np.sum(weight * (1 - e2 * np.sin(w * (node + 1) / 2) ** 2) ** -1.5)
+    north = a * (1 - e2) * arc
+    return 3_500_000 + north.imag, north.real
+
+
+@pytest.mark.parametrize("lon,lat", [(9.7, 52.4), (-87.65, 41.85), (-87.9, 42.02)])
+def test_gauss_kruger_matches_the_exact_map(spark, lon, lat):
+    df = spark.createDataFrame([(_poly([[(lon, lat)] * 4]),)], f"polygon {MULTIPOLYGON.simpleString()}")
+    p = df.select(project_gauss_kruger("polygon").alias("p")).first().p[0][0][0]
+    assert (p.x, p.y) == pytest.approx(exact_gauss_kruger(lon, lat), abs=0.01)
+
+
 def test_gauss_kruger_matches_scale_factor_near_meridian(spark):
     # Close to the central meridian, dE/dlambda equals k * nu * cos(phi) with k = 1.
     d = 1e-4
