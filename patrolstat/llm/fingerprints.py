@@ -1,19 +1,21 @@
 """Document fingerprints: threshold-scaled sketches of word shingles.
 
 A fingerprint keeps every shingle hash below a fixed share of the hash range.
-Whether a shingle is kept thus depends on nothing else in its document, so the
-union of two fingerprints is the fingerprint of both texts, and short documents
-can be compared with very long ones.
+Whether a shingle is kept thus depends on nothing else in its document, so
+fingerprints can be merged, and a short text is found within a very long one by
+the share of its hashes that the long one's fingerprint also holds.
+
+A text may be too short to have a hash below the threshold.  Its least hash then
+stands in, as a negative number: it tells such texts apart, but counts for
+nothing where texts are merged or looked for in one another.
 """
 
 from __future__ import annotations
 
-from math import isqrt
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patrolstat.llm.corpus import once, read_corpus
+from patrolstat.llm.corpus import once
 
 SHINGLE_WORDS = 5
 #: One in so many hashes is kept.
@@ -24,10 +26,10 @@ _RANGE = (1 << 63) - 1
 def fingerprint(text: Column) -> Column:
     """Sorted kept hashes of a text's shingles, as an array of longs.
 
-    The least hash is always kept, so only a text without words has none.  A
-    text of fewer than ``SHINGLE_WORDS`` words has one shingle of them all.
+    Null, empty and blank texts have none.  A text of fewer than
+    ``SHINGLE_WORDS`` words has one shingle of them all.
     """
-    hashes = F.transform(F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
     def shingles(h: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(h) - SHINGLE_WORDS, F.lit(0)))
@@ -36,11 +38,32 @@ def fingerprint(text: Column) -> Column:
 
     def kept(all_: Column) -> Column:
         low = F.filter(all_, lambda h: h < _RANGE // SCALE)
-        return F.when(F.size(low) > 0, F.array_sort(F.array_distinct(low))).otherwise(F.filter(F.array(F.array_min(all_)), lambda h: h.isNotNull()))
+        stand_in = F.filter(F.array(-1 - F.array_min(all_)), lambda h: h.isNotNull())
+        return F.when(F.size(low) > 0, F.array_sort(F.array_distinct(low))).otherwise(stand_in)
 
     return once(once(hashes, shingles), kept)
 
 
+def _below_threshold(prints: Column) -> Column:
+    return F.filter(prints, lambda h: h >= 0)
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The fingerprint of the shingles of both texts together."""
+    both = F.array_union(a, b)
+    low = _below_threshold(both)
+    return F.when(F.size(low) > 0, F.array_sort(low)).otherwise(F.slice(F.sort_array(both, asc=False), 1, 1))
+
+
+def containment(part: Column, whole: Column) -> Column:
+    """Estimated share of ``part``'s shingles that ``whole`` holds too, whatever their lengths.
+
+    Null if ``part`` has no hash below the threshold, as some texts of few words.
+    """
+    low = _below_threshold(part)
+    return F.size(F.array_intersect(low, whole)) / F.nullif(F.size(low), F.lit(0))
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity of the texts behind two fingerprints; two empty ones are alike."""
     both, size = F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)
@@ -52,55 +75,14 @@ def as_text(prints: Column) -> Column:
     return F.concat_ws(",", F.transform(prints, lambda h: F.lower(F.hex(h))))
 
 
-def _range_of(value: Column, cuts: list[int]) -> Column:
-    """How many of the sorted ``cuts`` lie below ``value``: first among every n-th, then among the n that follow."""
-    n = isqrt(len(cuts)) + 1
-    coarse, fine = (F.lit(x).cast("array<long>") if x else F.array().cast("array<long>") for x in (cuts[::n], cuts))
-    start = F.greatest(F.size(F.filter(coarse, lambda cut: cut < value)) - 1, F.lit(0)) * n
-    return start + F.size(F.filter(F.slice(fine, start + 1, n), lambda cut: cut < value))
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text) of each row, where next is by descending doc_id, and the first after the last.
+def compare_texts(docs: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``docs`` with the fingerprints of these text columns, and how ``text`` compares with each of the ``others``.
 
-    Rows are dealt out by ranges of doc_id.  The first row of each range is
-    also sent to the range before it, so no order over all rows is needed.
-    Null texts read as empty; a null doc_id comes last; rows that repeat a
-    doc_id follow each other by text.
+    Adds ``<column>_print`` for each text column, and for each other one
+    ``near_<column>``, the likeness of both, and ``in_<column>``, the share of
+    ``text`` that it contains.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    place = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx(place, [k / ranges for k in range(1, ranges)], 100 * ranges)).first()[0] or []
-    part = _range_of(place, sorted(set(cuts)))
-    firsts = docs.groupBy(part.alias("part")).agg(F.max(place).alias("top")).orderBy("part").collect()
-    rows = docs.withColumn("part", part).withColumn("guest", F.lit(False))
-    if firsts:
-        known = [row.top for row in firsts]
-        before = F.map_from_arrays(F.lit(known).cast("array<long>"), F.lit([row.part for row in firsts[1:] + firsts[:1]]).cast("array<int>"))
-        rows = rows.union(docs.where(place.isin(known)).select("*", before[place], F.lit(True)))
-    order = Window.partitionBy("part").orderBy("guest", F.desc_nulls_last("doc_id"), "text")
-    return rows.withColumn("next_text", F.lead("text").over(order)).where("not guest").select("doc_id", "text", "next_text")
-
-
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every text and of an edited copy, whose last third is replaced by the start of the next text."""
-    length = F.length("text")
-    edit = (length / 3).cast("int")
-    rows = with_next(read_corpus(spark, data_dir, "documents")).select(
-        "doc_id",
-        length.cast("long").alias("n_chars"),
-        F.concat(F.substr("text", F.lit(1), length - edit), F.substr("next_text", F.lit(1), edit)).alias("edited"),
-        fingerprint(F.col("text")).alias("own"),
-        fingerprint(F.col("next_text")).alias("next"),
-    )
-    rows = rows.withColumn("other", fingerprint(F.col("edited")))
-    return rows.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("own")).alias("fingerprint"),
-        as_text(F.col("other")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("other")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
-    )
+    rows = docs.withColumns({f"{column}_print": fingerprint(F.col(column)) for column in [text, *others]})
+    own = F.col(f"{text}_print")
+    near = {f"near_{column}": likeness(own, F.col(f"{column}_print")) for column in others}
+    return rows.withColumns(near | {f"in_{column}": containment(own, F.col(f"{column}_print")) for column in others})

@@ -224,13 +224,35 @@ def test_cross_parsing_counts_longest_phrases():
     assert known.phrases(data, np.array([0, len(data)]))[0, 0] == phrases
 
 
-def test_edits_follow_the_next_document(docs, texts, spark):
-    rows = {r.doc_id: r.next_text for r in fingerprints.with_next(docs).collect()}
-    assert rows == {3 * k + 1: texts[k - 1] or "" for k in range(len(texts))}
-    pair = spark.createDataFrame([(" ".join(words(1, 900)), " ".join(words(1, 900)[:450] + words(2, 450)))], "a string, b string")
-    a, b = fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))
-    near, same = pair.select(fingerprints.likeness(a, b), fingerprints.likeness(a, a)).first()
-    assert abs(near - 1 / 3) < 0.1 and same == 1
+def low_shingles(text):
+    """Nothing but Spark's own hash of each run of words, in plain loops."""
+    found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    return {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, 1))} if found else set()
+
+
+def test_fingerprints_estimate_likeness_and_containment(spark):
+    long = words(1, 12_000)
+    part, half = long[4000:4400], long[:6000] + words(2, 6000)
+    rows = [(" ".join(a), " ".join(b)) for a, b in ((part, long), (half, long), (words(3, 400), long), (long, long), (part, part[:200]))]
+    compared = fingerprints.compare_texts(spark.createDataFrame(rows, "text string, other string"), "text", ["other"]).collect()
+    for row in compared:
+        a, b = low_shingles(row.text), low_shingles(row.other)
+        assert abs(row.near_other - len(a & b) / len(a | b)) < 0.08
+        assert abs(row.in_other - len(a & b) / len(a)) < 0.15
+    assert compared[0].in_other == compared[3].near_other == 1 and compared[0].near_other < 0.1
+
+
+def test_fingerprints_merge(spark):
+    """Two merged fingerprints equal that of a text with the shingles of both, however few there are."""
+    for size in (5, 6, 9, 300):
+        rows = [(" ".join(words(k, size)), " ".join(words(k + 500, size))) for k in range(40)]
+        table = spark.createDataFrame([*rows, (None, rows[0][0]), ("", " "), ("a b", "a b")], "a string, b string")
+        prints = [fingerprints.fingerprint(F.col(c)) for c in "ab"]
+        each = table.select(*prints, fingerprints.merged(*prints)).collect()
+        for a, b, both in each:
+            low = sorted({h for h in [*a, *b] if h >= 0})
+            assert both == (low or sorted({*a, *b})[-1:])
+    assert each[-1][0] and not each[-2][0]
 
 
 def test_url_rules_and_reputation(spark):
@@ -265,4 +287,4 @@ def test_odd_rows_and_empty_tables(odd, spark):
         assert personal_data.without_personal_data(rows).count() == n
         assert quality.resample(rows, labels).columns == rows.columns
         assert language.predict_languages(rows, language.learn_languages(rows)).count() == n
-        assert fingerprints.with_next(rows).count() == n
+        assert fingerprints.compare_texts(rows, "text", ["lang"]).count() == n
