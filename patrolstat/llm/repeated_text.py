@@ -13,7 +13,8 @@ others; since only equality matters here, suffixes are never put in order:
    edited, are compared window by window.  They are dealt out by anchor;
    those of an anchor with very many go by each window's own hash instead.
 
-Hashes and positions of segments are shuffled, and each text once.
+Hashes and positions of segments are shuffled, and only those texts that a step
+may change: a bitmap of fixed size tells them from the others.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ WINDOW = 400
 ANCHOR = 64
 #: Segments that are compared in one group, about; an anchor with more is split by window.
 GROUP_SEGMENTS = 10_000
+#: Rows have so many places in the bitmap, as a power of two; it takes 8 MB.
+MARKS = 26
+_BITMAP = 15
 _PLACE = np.uint64((1 << 30) - 1)
 _ROW = ["id", "mark"]
 _SPAN = "id long, mark int, start long, stop long"
@@ -126,6 +130,17 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _RUNS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
+def _marked(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` with a column ``marked``: true for all of ``rows``, and for few others as long as those aren't many."""
+    place = F.xxhash64(*_ROW).bitwiseAND((1 << MARKS) - 1)
+    part, bit = F.shiftright(place, _BITMAP), place.bitwiseAND((1 << _BITMAP) - 1)
+    # At most 2 ** (MARKS - _BITMAP) bitmaps of 4 kB.
+    bitmaps = rows.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1, F.lit(False))
+    return docs.join(F.broadcast(bitmaps), part == F.col("part"), "left").select(docs.columns + [marked.alias("marked")])
+
+
 def remove_repeated_text(docs: DataFrame, group_segments: int = GROUP_SEGMENTS) -> DataFrame:
     """(doc_id, n_bytes, removed, kept) of each row: its size, the runs removed and the UTF-8 bytes left.
 
@@ -149,7 +164,7 @@ def remove_repeated_text(docs: DataFrame, group_segments: int = GROUP_SEGMENTS)
     for split in (False, True):
         part = partial.where(F.col("split") == split)
         listed = part.groupBy(*_ROW).agg(F.collect_list(F.struct("start", "n", "anchor", "copies")).alias("segments"))
-        hashed = docs.join(listed, _ROW, "left").select(*_ROW, "text", "segments")
+        hashed = _marked(docs, part).where("marked").join(listed, _ROW).select(*_ROW, "text", "segments")
         windows[split] = hashed.mapInArrow(_hashed, "id long, mark int, start long, anchor long, copies long, hashes array<long>")
     groups = partial.count() // group_segments + 1
     spans = full.union(windows[False].groupBy(F.pmod("anchor", F.lit(groups))).applyInArrow(_compared, _SPAN))
@@ -158,13 +173,24 @@ def remove_repeated_text(docs: DataFrame, group_segments: int = GROUP_SEGMENTS)
         twice = each.groupBy("hash").count().where("count > 1")
         start = F.col("start") + F.col("k")
         spans = spans.union(each.where("copies = 1").join(twice, "hash", "left_semi").select(*_ROW, start, start + WINDOW))
-    spans = spans.groupBy(*_ROW).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = stored(spans, "repeated-text")
+    marked = _marked(docs, spans)
+    lists = spans.groupBy(*_ROW).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    cut = marked.where("marked").join(lists, _ROW, "left").select("doc_id", "text", "spans")
+    whole = marked.where("not marked").select("doc_id", "text", F.lit(None).cast(lists.schema["spans"].dataType).alias("spans"))
     removed = "array<struct<start: long, stop: long>>"
-    return docs.join(spans, _ROW, "left").select("doc_id", "text", "spans").mapInArrow(_kept, f"doc_id long, n_bytes long, removed {removed}, kept binary")
+    return cut.union(whole).mapInArrow(_kept, f"doc_id long, n_bytes long, removed {removed}, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the removal of repeated text leaves of each document."""
+    """What the removal of repeated text leaves of each document; where it cuts a character, ``text`` has a replacement."""
     cleaned = remove_repeated_text(read_corpus(spark, data_dir, "documents"))
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.stop - run.start)
-    return cleaned.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        lost.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+    )
