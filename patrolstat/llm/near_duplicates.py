@@ -122,7 +122,9 @@ def _further(sets: DataFrame, texts: DataFrame) -> DataFrame:
     hold, by classes of size.  An edited copy's own words come first and use
     up its room, so the common text of a group pairs up nothing.
     """
-    rows = sets.join(texts.withColumnRenamed("doc_id", "a"), "a").select("a", "c", "text").mapInArrow(_listed, "a long, c long, n long, shingle long")
+    # A repeated row must not list its shingles twice.
+    once = sets.join(texts.withColumnRenamed("doc_id", "a"), "a").groupBy("a").agg(F.min("c").alias("c"), F.max("text").alias("text"))
+    rows = once.mapInArrow(_listed, "a long, c long, n long, shingle long")
     rows = stored(rows, "near-duplicates")
     order = Window.partitionBy("a").orderBy("count", "shingle")
     ranked = rows.join(rows.groupBy("shingle").count(), "shingle").withColumn("room", F.col("n") + 1 - F.row_number().over(order))

@@ -186,6 +186,14 @@ def train_field(docs: DataFrame) -> dict[str, np.ndarray]:
     return model | {"weights": weights}
 
 
+def _plausible(kind: int, found: str) -> bool:
+    """Whether a mention can be of this kind at all, however it is written."""
+    digits = _digits(found)
+    if KINDS[kind] == "card":
+        return 13 <= len(digits) <= 19 and _luhn(digits)
+    return "@" in found if KINDS[kind] == "email" else len(digits) >= (4 if KINDS[kind] == "ip" else 7)
+
+
 def personal_spans(texts: list[str | None], model: dict[str, np.ndarray]) -> list[list[tuple[int, int, int, bool]]]:
     """(kind, start, end, found by a pattern) in each text, by kind and start."""
     field, spans = Field(), []
@@ -204,7 +212,7 @@ def personal_spans(texts: list[str | None], model: dict[str, np.ndarray]) -> lis
             while not (texts[doc][end - 1].isalnum() or end - 1 == start):
                 end -= 1
             spans[doc].append((int(label) - 1, start, end, False))
-    return [sorted(x) for x in spans]
+    return [sorted(x for x in found if x[3] or _plausible(x[0], texts[i][x[1] : x[2]])) for i, found in enumerate(spans)]
 
 
 def find_personal_data(docs: DataFrame, model: dict[str, np.ndarray] | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Operators on documents, compared with plain versions on small rows made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -168,14 +169,30 @@ def test_pattern_spans_match_plain_patterns():
 def test_random_field_finds_repeated_number(spark):
     """The numbers and names are made up for the test."""
     rows = [(k, f"{' '.join(words(k, 9))} +1 ({200 + k}) 555-{1000 + k} {' '.join(words(k + 900, 5))} {k}") for k in range(300)]
-    rows.append((999, "call +1 (212) 555-0187 today, or write down (212) 555-0187 for later"))
+    text = "call +1 (212) 555-0187 today, or write down (212) 555-0187 for later"
+    odd = "number 4111 1111 1111 1112 and 4111111111111112 of 2024"
+    rows += [(998, odd), (999, text)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     model = personal_data.train_field(docs)
-    (row,) = personal_data.find_personal_data(docs.where("doc_id = 999"), model).collect()
-    assert [(s.kind, s.base) for s in row.spans if s.base] == [("phone", True)]
-    assert all(s.kind == "phone" for s in row.spans)
-    (clean,) = personal_data.without_personal_data(docs.where("doc_id = 999"), model).collect()
-    assert clean.text.startswith("call [PHONE] today")
+    found = {r.doc_id: [(s.kind, s.start, s.end, s.base) for s in r.spans] for r in personal_data.find_personal_data(docs.where("doc_id > 900"), model).collect()}
+    assert found[999] == [("phone", 5, 22, True), ("phone", 44, 58, False)]
+    assert found[998] == []
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(docs.where("doc_id > 900"), model).collect()}
+    assert clean[999] == "call [PHONE] today, or write down [PHONE] for later" and clean[998] == odd
+
+
+def test_personal_data_columns(spark, tmp_path):
+    """The addresses and numbers are made up for the test."""
+    text = "é a.b@x-1.org, 1.2.3.4, 4111 1111 1111 1111, +1 (555) 010-0000"
+    docs = [(1, text), (2, None), (1, text), (3, "nothing here")]
+    spark.createDataFrame([(k, t, None, None, None) for k, t in docs], SCHEMA.rsplit(", a", 1)[0]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_data.document_personal_data(spark, str(tmp_path)).collect()
+    spans = "email:2:13,ip:15:22,card:24:43,phone:45:62"
+    for row in rows:
+        full = row.doc_id == 1
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (full,) * 4
+        assert row.base_sha256 == hashlib.sha256(spans.encode() if full else b"").hexdigest() and row.spans == (spans if full else "")
+    assert sorted(r.doc_id for r in rows) == [1, 1, 2, 3]
 
 
 def test_quality_keeps_good_text_and_drops_junk(spark):
