@@ -171,6 +171,35 @@ def _ring_area2(ring: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v)
 
 
+def signed_edges(polygon: Column | str) -> Column:
+    """Edges from left to right, each with the sign that the surface below it counts with: ``struct<ax, ay, bx, by, sign>``.
+
+    The signed surfaces below all edges add up to the polygon, holes left out,
+    whatever the winding of its rings.  Vertical edges have no part in it.
+    """
+
+    def ring_edges(ring: Column, sign: int) -> Column:
+        n = F.greatest(F.size(ring) - 1, F.lit(0))
+        turn = F.signum(_ring_area2(ring)) * sign
+        edges = F.zip_with(
+            F.slice(ring, 1, n),
+            F.slice(ring, 2, n),
+            lambda a, b: F.when(a["x"] < b["x"], _edge(a, b, -turn)).otherwise(_edge(b, a, turn)),
+        )
+        return F.filter(edges, lambda e: e["ax"] < e["bx"])
+
+    def part_edges_(part: Column) -> Column:
+        holes = F.transform(F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0))), lambda ring: ring_edges(ring, -1))
+        return F.concat(ring_edges(part[0], 1), F.flatten(holes))
+
+    return F.flatten(F.transform(_col(polygon), part_edges_))
+
+
+def _edge(a: Column, b: Column, sign: Column) -> Column:
+    ends = [p[c].alias(name) for p, c, name in ((a, "x", "ax"), (a, "y", "ay"), (b, "x", "bx"), (b, "y", "by"))]
+    return F.struct(*ends, sign.alias("sign"))
+
+
 def planar_area(polygon: Column | str) -> Column:
     """Planar area: per part, |shell| minus the |holes|, summed over parts.
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patrolstat.functions.geometry import bounding_box, covers_point_by_edges, edges_in_band, part_edges
+from patrolstat.functions.geometry import bounding_box, covers_point_by_edges, edges_in_band, part_edges, signed_edges
 
 BROADCAST_CELL_LIMIT = 2_000_000
 BROADCAST_VERTEX_LIMIT = 4_000_000
@@ -146,6 +146,47 @@ def points_in_polygons(
     return hits.join(attributes, "__key").drop("__key")
 
 
+def polygon_overlaps(left: DataFrame, right: DataFrame, bands: int = 64) -> DataFrame:
+    """(left_key, right_key, area) of each two polygons that overlap.
+
+    Both inputs hold (key, polygon); keys identify rows, and null polygons meet
+    nothing.  Areas are planar in the stored coordinates.  A polygon is the sum
+    of the signed surfaces below its edges, so an overlap is a sum over pairs of
+    edges: the surface below both.  Edges meet in vertical bands, ``bands`` of
+    them over the whole extent, so that only pairs above one another are formed.
+    """
+    shapes = left.select(F.lit(True).alias("left"), "key", "polygon").union(right.select(F.lit(False), "key", "polygon")).where("polygon is not null")
+    shapes = shapes.withColumn("box", bounding_box("polygon"))
+    extent = shapes.agg(F.min("box.min_x").alias("x"), F.max("box.max_x").alias("to"), F.min("box.min_y").alias("y"), F.max("box.max_y").alias("top")).first()
+    origin, floor = extent.x or 0.0, extent.y or 0.0
+    width = ((extent.to or 1.0) - origin) / bands or 1.0
+    edges = shapes.select("left", "key", "box", F.inline(signed_edges("polygon")))
+    touched = F.sequence(F.floor((F.col("ax") - origin) / width), F.floor((F.col("bx") - origin) / width))
+    edges = edges.withColumn("band", F.explode(touched))
+    names = [c for c in edges.columns if c not in ("left", "band")]
+    one, other = (edges.where(side).select("band", *[F.col(c).alias(f"{p}_{c}") for c in names]) for side, p in (("left", "l"), ("not left", "r")))
+    boxes = " and ".join(f"l_box.min_{c} <= r_box.max_{c} and r_box.min_{c} <= l_box.max_{c}" for c in "xy")
+    pairs = one.join(other, "band").where(boxes)
+
+    start = F.greatest("l_ax", "r_ax", F.col("band") * width + origin)
+    stop = F.least("l_bx", "r_bx", (F.col("band") + 1) * width + origin)
+    pairs = pairs.withColumns({"start": start, "stop": stop}).where("start < stop")
+
+    def height(side: str, x: str) -> F.Column:
+        ax, ay, bx, by = (F.col(f"{side}_{c}") for c in ("ax", "ay", "bx", "by"))
+        return ay - floor + (by - ay) * (F.col(x) - ax) / (bx - ax)
+
+    pairs = pairs.withColumns({f"{side}{x}": height(side, x) for side in "lr" for x in ("start", "stop")})
+    first, last = F.col("lstart") - F.col("rstart"), F.col("lstop") - F.col("rstop")
+    # Mean distance of both edges, which may cross; the lower one is half of sum less distance.
+    apart = F.when(first * last >= 0, F.abs(first + last) / 2).otherwise((first * first + last * last) / (2 * F.abs(first - last)))
+    below = (F.col("stop") - F.col("start")) * ((F.col("lstart") + F.col("lstop") + F.col("rstart") + F.col("rstop")) / 2 - apart) / 2
+    area = F.sum(F.col("l_sign") * F.col("r_sign") * below)
+    found = pairs.groupBy(F.col("l_key").alias("left_key"), F.col("r_key").alias("right_key")).agg(area.alias("area"))
+    # Less than this is what rounding leaves of polygons that only touch.
+    return found.where(F.col("area") > 1e-12 * width * bands * ((extent.top or 0.0) - floor))
+
+
 def _level_expr(w, h, size: float, max_cells: int, top_level: int):
     level = F.lit(top_level)
     for k in range(top_level - 1, -1, -1):

@@ -24,11 +24,15 @@ from patrolstat.functions.columns import (
     ratio,
     text_to_int,
 )
+from patrolstat.functions.geometry import planar_area
 from patrolstat.functions.poisson import poisson_tail
 from patrolstat.operators.intervals import events_in_intervals, merged_intervals
 from patrolstat.operators.relational import category_domain
+from patrolstat.operators.spatial import polygon_overlaps
 from patrolstat.plans.geography import district_area_sqmi_of
 from patrolstat.plans.quality import ATTENDANCE_INGEST_SQL, clean_allegation_links, clean_attendance
+from patrolstat.plans.staffing import DISTRICT_TYPE
+from patrolstat.plans.workload import unit_yearly_hours_of
 from patrolstat.session import fresh_path
 from patrolstat.sources.tables import Tables
 
@@ -88,7 +92,7 @@ FROM p GROUP BY officer_id, part
 # ----------------------------------------------------- complaints by hour of the week
 
 
-def _named_complaints(t: Tables) -> DataFrame:
+def named_complaints_of(t: Tables) -> DataFrame:
     """Each complaint with each officer it names, once."""
     return clean_allegation_links(t.allegations, t.officer_allegations)[0].select("crid", "officer_id", "incident_date").distinct()
 
@@ -117,7 +121,7 @@ def duty_hour_complaint_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = shifts.select("unit", a.alias("a"), b.alias("b"), F.explode(F.sequence(F.floor(a / HOUR), F.floor((b - 1) / HOUR))).alias("h"))
     worked = F.least(F.col("b"), (F.col("h") + 1) * HOUR) - F.greatest(F.col("a"), F.col("h") * HOUR)
     time = parts.select("unit", _local_hour(F.timestamp_micros(F.col("h") * HOUR)).alias("at"), worked.alias("micros"), F.lit(0).alias("n"))
-    met = events_in_intervals(_named_complaints(t), shifts, "officer_id", "incident_date", "start_timestamp", "end_timestamp")
+    met = events_in_intervals(named_complaints_of(t), shifts, "officer_id", "incident_date", "start_timestamp", "end_timestamp")
     cases = met.select("unit", _local_hour("incident_date").alias("at"), F.lit(0).cast("long").alias("micros"), F.lit(1).alias("n"))
     slots = time.union(cases).groupBy("unit", *_slot("at")).agg(F.sum("micros").alias("micros"), F.sum("n").alias("n_complaints"))
     hours = F.col("micros") / MICROS_PER_HOUR
@@ -208,7 +212,7 @@ def duty_adjusted_complaints_job(spark: SparkSession, data_dir: str) -> DataFram
     t = Tables(spark, data_dir)
     shifts = attended_shifts_of(t).select("officer_id", "unit", "start_year", "start_timestamp", "end_timestamp", "hours")
     cell = ["unit", "start_year"]
-    met = events_in_intervals(_named_complaints(t), shifts, "officer_id", "incident_date", "start_timestamp", "end_timestamp")
+    met = events_in_intervals(named_complaints_of(t), shifts, "officer_id", "incident_date", "start_timestamp", "end_timestamp")
     cases = met.select("officer_id", *cell, "crid").distinct().groupBy("officer_id", *cell).agg(F.count("*").alias("n"))
     worked = shifts.groupBy("officer_id", *cell).agg(F.sum("hours").alias("hours"))
     own = worked.join(cases, ["officer_id", *cell], "left").fillna(0, ["n"])
@@ -221,3 +225,24 @@ def duty_adjusted_complaints_job(spark: SparkSession, data_dir: str) -> DataFram
         F.sum("hours").alias("duty_hours"), F.sum("n").alias("observed"), F.sum(F.col("hours") * F.col("rate")).alias("expected")
     )
     return totals.select("*", ratio("observed", "expected").alias("ratio"), poisson_tail("observed", "expected").alias("p_value"))
+
+
+# --------------------------------------------------------------- hours by other areas
+
+
+def area_duty_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated yearly police hours, in all and per resident, of areas that attendance doesn't record.
+
+    A district's hours are taken as spread evenly over its surface, so each
+    ward or community area gets the share that lies in it.
+    """
+    t = Tables(spark, data_dir)
+    is_district = F.col("area_type") == DISTRICT_TYPE
+    districts = t.areas.where(is_district & F.col("polygon").isNotNull()).select(F.col("id").alias("key"), "polygon", ordinal_number("name").alias("unit"))
+    areas = t.areas.where(~is_district & F.col("polygon").isNotNull())
+    hours = districts.join(unit_yearly_hours_of(t), "unit").select(F.col("key").alias("left_key"), ratio("avg_hr_yr", planar_area("polygon")).alias("density"))
+    parts = polygon_overlaps(districts, areas.select(F.col("id").alias("key"), "polygon"))
+    own = parts.join(hours, "left_key").groupBy(F.col("right_key").alias("area_id")).agg(F.sum(F.col("area") * F.col("density")).alias("avg_hr_yr"))
+    residents = t.race_population.groupBy("area_id").agg(F.sum("count").alias("population"))
+    rows = areas.select(F.col("id").alias("area_id"), "area_type", "name").join(own, "area_id", "left").join(residents, "area_id", "left").fillna(0.0, ["avg_hr_yr"])
+    return rows.select("area_id", "area_type", "name", "avg_hr_yr", "population", ratio("avg_hr_yr", "population").alias("avg_hr_per_person_yr"))
