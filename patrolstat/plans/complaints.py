@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patrolstat.functions.columns import local_year, ratio
 from patrolstat.functions.geometry import bounding_box
+from patrolstat.operators.graph import components, core_numbers
 from patrolstat.operators.intervals import events_in_intervals
 from patrolstat.operators.spatial import points_in_polygons
 from patrolstat.plans.duty import named_complaints_of
@@ -160,3 +161,32 @@ def complaint_forecast_job(spark: SparkSession, data_dir: str, model_path: str |
         forecast = F.greatest("prediction", F.lit(0.0))
     known = F.when(F.col("split") != "future", F.col("next_complaints"))
     return years.select("officer_id", "year", "split", "hours", "n_complaints", "past_complaints", known.alias("next_complaints"), forecast.alias("forecast"))
+
+
+# ------------------------------------------------------------------------ network
+
+
+def complaint_network_job(spark: SparkSession, data_dir: str, pairs_path: str | None = None) -> DataFrame:
+    """Officers who are repeatedly named together, with their group and how tightly they are tied in.
+
+    Two officers are partners if at least two complaints name both; the pairs and
+    their shared complaints are written first.  ``group_id`` is the smallest
+    officer that chains of partners lead to.  ``core`` is the largest k for which
+    the officer belongs to a set in which everyone has k partners.
+    """
+    named = named_complaints_of(Tables(spark, data_dir)).select("crid", "officer_id").distinct()
+    together = named.withColumnRenamed("officer_id", "a").join(named.withColumnRenamed("officer_id", "b"), "crid").where("a < b")
+    together = stored(together, "named_together")
+    path = pairs_path or fresh_path(spark, "complaint_partners")
+    together.groupBy("a", "b").agg(F.count("*").alias("n_complaints")).where("n_complaints > 1").write.mode("errorifexists").parquet(path)
+    pairs = spark.read.parquet(path)
+
+    ends = F.explode(F.array("a", "b")).alias("officer_id")
+    partners = pairs.select(ends).groupBy("officer_id").agg(F.count("*").alias("n_partners"))
+    shared = together.join(pairs, ["a", "b"], "left_semi").select("crid", ends).distinct().groupBy("officer_id").agg(F.count("*").alias("n_shared"))
+    groups = stored(components(pairs.select("a", "b")), "officer_groups")
+    sizes = groups.groupBy("component_id").agg(F.count("*").alias("group_size"))
+    cores = core_numbers(pairs, groups).withColumnRenamed("id", "officer_id")
+    grouped = groups.join(sizes, "component_id").select(F.col("id").alias("officer_id"), F.col("component_id").alias("group_id"), "group_size")
+    rows = partners.join(shared, "officer_id").join(grouped, "officer_id").join(cores, "officer_id")
+    return rows.select("officer_id", "n_partners", "n_shared", "group_id", "group_size", "core")

@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 
 from patrolstat.functions.columns import (
     CITY_ZONE,
-    MICROS_PER_DAY,
     elapsed_hours,
     local_date,
+    local_midnight,
     local_year,
 )
 from patrolstat.operators.spatial import points_in_polygons
@@ -164,8 +164,7 @@ def allegation_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_day_start(ts: str, zone: str = CITY_ZONE) -> F.Column:
     """The instant of local midnight that starts the local day of ``ts``."""
-    midnight_wall = F.timestamp_micros(F.unix_date(local_date(ts, zone)).cast("long") * F.lit(MICROS_PER_DAY))
-    return F.to_utc_timestamp(midnight_wall, zone)
+    return local_midnight(local_date(ts, zone), zone)
 
 
 def daily_on_duty_stream(rows: DataFrame, districts: DataFrame, lateness: str) -> DataFrame:

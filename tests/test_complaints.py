@@ -2,12 +2,14 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from patrolstat.operators import graph
 from patrolstat.operators.spatial import polygon_overlaps
 from patrolstat.plans import complaints, duty
 from patrolstat.plans.workload import unit_yearly_hours
@@ -149,3 +151,60 @@ def test_wards_get_hours_and_residents(spark, mid_dir):
     for r in rows:
         assert r.population == people.get(r.area_id) and r.avg_hr_yr >= 0
         assert r.avg_hr_per_person_yr == (pytest.approx(r.avg_hr_yr / r.population) if r.population else None)
+
+
+def plain_network(pairs):
+    """(group, size of group, core) of each node, by following links and by removing nodes."""
+    near = {}
+    for a, b in pairs:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    group, core = {}, {}
+    for node in sorted(near):
+        if node not in group:
+            found, queue = {node}, [node]
+            while queue:
+                new = near[queue.pop()] - found
+                found |= new
+                queue += new
+            group |= dict.fromkeys(found, (node, len(found)))
+    left, k = {n: set(o) for n, o in near.items()}, 0
+    while left:
+        gone = [n for n, others in left.items() if len(others) <= k]
+        k += not gone
+        for n in gone:
+            core[n] = k
+            for other in left.pop(n):
+                left[other].discard(n)
+    return {n: (*group[n], core[n]) for n in near}
+
+
+@pytest.mark.parametrize("task_links", [graph.TASK_LINKS, 0])
+def test_components_and_cores_match_plain_ones(spark, task_links):
+    draw = random.Random(5)
+    pairs = {(a, b) for _ in range(150) for a, b in [sorted(draw.sample(range(100), 2))]}
+    pairs |= {(200 + a, 200 + b) for a in range(8) for b in range(a)} | {(300, 301), (301, 302), (302, 303), (300, 303)}
+    pairs |= {(k, k + 1) for k in range(1000, 1012 if task_links == 0 else 3000)}
+    links = spark.createDataFrame(sorted(pairs), "a long, b long")
+    groups = graph.components(links)
+    cores = {r.id: r.core for r in graph.core_numbers(links, groups, task_links).collect()}
+    want = plain_network(pairs)
+    assert {r.id: r.component_id for r in groups.collect()} == {n: w[0] for n, w in want.items()}
+    assert cores == {n: w[2] for n, w in want.items()}
+
+
+def test_network_matches_a_plain_version(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        officers, shared = defaultdict(set), defaultdict(set)
+        for r in duty.named_complaints_of(Tables(spark, folder)).collect():
+            officers[r.crid].add(r.officer_id)
+        for crid, named in officers.items():
+            for pair in combinations(sorted(named), 2):
+                shared[pair].add(crid)
+        shared = {pair: crids for pair, crids in shared.items() if len(crids) > 1}
+        want = {}
+        for n, (group, size, core) in plain_network(shared).items():
+            own = [crids for pair, crids in shared.items() if n in pair]
+            want[n] = (len(own), len(set().union(*own)), group, size, core)
+        rows = complaints.complaint_network_job(spark, folder).collect()
+        assert {r.officer_id: tuple(r)[1:] for r in rows} == want and len(rows) == len(want)
