@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patrolstat.llm.components import components
 from patrolstat.llm.corpus import read_corpus, text_blocks, text_bytes
 from patrolstat.llm.hashing import mix, shingles, words
+from patrolstat.operators.graph import components
 from patrolstat.session import stored
 
 SIMILARITY_PERCENT = 75
