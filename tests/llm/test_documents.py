@@ -241,8 +241,8 @@ def test_cross_parsing_counts_longest_phrases():
     assert known.phrases(data, np.array([0, len(data)]))[0, 0] == phrases
 
 
-def low_shingles(text):
-    """Nothing but Spark's own hash of each run of words, in plain loops."""
+def exact_shingles(text):
+    """Runs of five words as they are written, upper case included."""
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     return {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, 1))} if found else set()
 
@@ -253,7 +253,7 @@ def test_fingerprints_estimate_likeness_and_containment(spark):
     rows = [(" ".join(a), " ".join(b)) for a, b in ((part, long), (half, long), (words(3, 400), long), (long, long), (part, part[:200]))]
     compared = fingerprints.compare_texts(spark.createDataFrame(rows, "text string, other string"), "text", ["other"]).collect()
     for row in compared:
-        a, b = low_shingles(row.text), low_shingles(row.other)
+        a, b = exact_shingles(row.text), exact_shingles(row.other)
         assert abs(row.near_other - len(a & b) / len(a | b)) < 0.08
         assert abs(row.in_other - len(a & b) / len(a)) < 0.15
     assert compared[0].in_other == compared[3].near_other == 1 and compared[0].near_other < 0.1
