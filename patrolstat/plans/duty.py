@@ -110,8 +110,8 @@ def _slot(local_hour: str) -> list[Column]:
 def duty_hour_complaint_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per 1,000 hours on duty, by unit, weekday and clock hour of the city.
 
-    A shift is divided among the hours it covers; city time differs from UTC by
-    whole hours, so both have the same edges between hours.  The hour that
+    A shift is divided among the hours it covers.  City time differs from UTC by
+    whole hours, so hours begin at the same instants in both.  The hour that
     repeats in autumn counts both times.  A complaint counts once for each shift
     of a named officer that was under way.
     """
