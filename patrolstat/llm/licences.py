@@ -2,7 +2,7 @@
 
 A sparse logistic regression on runs of one to three words tells licence
 families apart, with ordinary paragraphs as one more class.  It learns from
-the notices below, whole and in parts, and from sampled paragraphs.  How
+the notices below, whole and in parts, and from all ordinary paragraphs.  How
 likely a family must be is set on held-out ordinary paragraphs, and the
 paragraph must also agree with a notice of its family word for word.  One that
 reads as a licence but agrees with no notice is returned as ``unknown``.
@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patrolstat.llm.corpus import once, read_corpus
-from patrolstat.session import stored
+from patrolstat.session import stored, task_count
 
 #: Customary notices of each licence family.
 NOTICES = {
@@ -87,8 +87,6 @@ ORDINARY = [
 LINE_GAP = 2
 NONE = "none"
 UNKNOWN = "unknown"
-#: Ordinary paragraphs that the classifier learns from and is calibrated on, at most.
-ORDINARY_PARAGRAPHS = 4000
 #: Share of ordinary paragraphs that may pass the calibrated threshold.
 FALSE_RATE = 0.001
 #: Share of a notice's, or a paragraph's, word pairs that the other must hold.
@@ -142,34 +140,58 @@ def _notices(spark: SparkSession) -> DataFrame:
     return notices.select("family", words_of(F.col("text")).alias("words"))
 
 
+def _marked(lines: DataFrame, markers: list[str]) -> DataFrame:
+    return lines.where(F.arrays_overlap("words", F.array(*map(F.lit, markers)).cast("array<string>")))
+
+
 def train_licences(docs: DataFrame) -> LicenceModel:
-    """Fit the classifier on the notices and on ordinary paragraphs of a sample of ``docs``."""
-    notices = _notices(docs.sparkSession)
+    """Fit the classifier on the notices and on the ordinary paragraphs of all ``docs``.
+
+    All ordinary paragraphs count for the marker words.  Those with a marker
+    word, the only ones that are ever classified, are learned from and
+    calibrated on, half of them each.  They weigh as much as the notices
+    together, so the model doesn't lean to one side as the corpus grows.
+    """
+    spark = docs.sparkSession
+    notices = _notices(spark)
     known = [run for (run,) in notices.select(F.explode(word_runs(F.col("words"), 3))).distinct().collect()]
-    part = ORDINARY_PARAGRAPHS / max(docs.count(), 1)
-    draw = F.xxhash64("doc_id").bitwiseAND((1 << 30) - 1)
-    ordinary = paragraphs(docs.where(draw < part * (1 << 30))).where(F.size("words") > 0)
-    ordinary = ordinary.where(~F.arrays_overlap(word_runs(F.col("words"), 3), F.array(*map(F.lit, known))))
-    ordinary = ordinary.orderBy(F.xxhash64("doc_id", "paragraph")).limit(ORDINARY_PARAGRAPHS)
-    taught = docs.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, ORDINARY))).alias("text")).select(words_of(F.col("text")).alias("words"))
-    ordinary = stored(ordinary.select("words").union(taught).select(F.lit(NONE).alias("family"), "words"), "licences")
-
-    total = max(ordinary.count(), 1)
-    usual = ordinary.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().where(F.col("count") >= max(MARKER_RATE * total, 2))
-    markers = notices.select(F.explode("words").alias("word")).distinct().join(usual, "word", "left_anti").where("length(word) > 1").orderBy("word")
+    used = [word for (word,) in notices.select(F.explode("words").alias("word")).distinct().orderBy("word").collect()]
+    taught = spark.range(1).select(F.lit(None).cast("long").alias("doc_id"), F.explode(F.array(*map(F.lit, ORDINARY))).alias("text"))
+    lines = paragraphs(docs.select("doc_id", "text").union(taught)).where(F.size("words") > 0)
+    lines = lines.withColumn("used", F.array_intersect("words", F.array(*map(F.lit, used))))
+    # Only a line with several words of notices can hold a part of one.
+    reads_as_notice = F.when(F.size("used") > 1, F.arrays_overlap(word_runs(F.col("words"), 3), F.array(*map(F.lit, known)))).otherwise(False)
+    ordinary = lines.where(~reads_as_notice)
+
+    # The empty word stands for the paragraph itself.
+    counts = dict(ordinary.select(F.explode(F.concat("used", F.array(F.lit("")))).alias("word")).groupBy("word").count().collect())
+    total = counts.get("", 0)
+    markers = [word for word in used if len(word) > 1 and counts.get(word, 0) < max(MARKER_RATE * total, 2)]
+    ordinary = stored(_marked(ordinary, markers).select(F.lit(NONE).alias("family"), "words"), "licences")
 
     # Notices are often cut or embedded: learn from every run of six words or more.
     cut = F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.transform(F.array(F.lit(6), F.lit(9), F.lit(99)), lambda n: F.slice("words", i, n)))))
     parts = notices.select("family", cut.alias("words")).where("size(words) >= 5").union(notices).union(notices).union(notices)
     held_out = F.pmod(F.xxhash64("words"), F.lit(2)) == 0
+    learned = ordinary.where(~held_out)
+    weight = parts.count() / max(learned.count(), 1)
     labels = [NONE, *NOTICES]
-    rows = parts.union(ordinary.where(~held_out)).withColumn("label", F.array_position(F.array(*map(F.lit, labels)), F.col("family")).cast("double") - 1)
-    rows = stored(rows.withColumn("terms", terms_of(F.col("words"))).coalesce(1), "licences")
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", binary=True, minDF=2, vocabSize=20_000).fit(rows)
-    fitted = LogisticRegression(featuresCol="counts", regParam=1e-3, maxIter=60, family="multinomial").fit(counter.transform(rows))
-    model = LicenceModel(PipelineModel([counter, fitted]), labels, [w for (w,) in markers.collect()], 0.5, 0.5)
+    rows = parts.withColumn("weight", F.lit(1.0)).union(learned.withColumn("weight", F.lit(weight)))
+    rows = rows.withColumn("label", F.array_position(F.array(*map(F.lit, labels)), F.col("family")).cast("double") - 1)
+    rows = stored(rows.withColumn("terms", terms_of(F.col("words"))), "licences")
+    # Terms of the texts above, however rare they are among all paragraphs.
+    vocabulary = notices.select("words").union(taught.select(words_of(F.col("text")))).select(F.explode(terms_of(F.col("words"))).alias("term")).distinct().orderBy("term")
+    counter = CountVectorizerModel.from_vocabulary([term for (term,) in vocabulary.collect()], inputCol="terms", outputCol="counts")
+    counter.setBinary(True)
+    regression = LogisticRegression(featuresCol="counts", weightCol="weight", regParam=1e-3, maxIter=60, family="multinomial")
+    fitted = regression.fit(counter.transform(rows.repartition(task_count(rows))))
+    model = LicenceModel(PipelineModel([counter, fitted]), labels, markers, 0.5, 0.5)
+
+    # Paragraphs without a marker word never pass, so more of the others may.
+    share = min(1.0, FALSE_RATE * total / max(ordinary.count(), 1))
     wrong = model.scored(ordinary.where(held_out)).select(F.when(F.col("family") == NONE, 0.0).otherwise(F.col("probability")).alias("p"), "any_licence")
-    limits = wrong.agg(*(F.percentile(c, 1 - FALSE_RATE) for c in ("p", "any_licence"))).first()
+    # An exact percentile keeps each different value: few, if rounded.
+    limits = wrong.agg(*(F.percentile(F.floor(F.col(c) * 100_000) / 100_000, 1 - share) for c in ("p", "any_licence"))).first()
     model.threshold, model.any_threshold = (max(0.5, limit or 0.0) for limit in limits)
     return model
 
@@ -184,7 +206,7 @@ def licence_notices(docs: DataFrame, model: LicenceModel | None = None) -> DataF
     texts hold none; rows that share a doc_id are read as one document.
     """
     model = model or train_licences(docs)
-    marked = paragraphs(docs).where(F.arrays_overlap("words", F.array(*map(F.lit, model.markers)).cast("array<string>")))
+    marked = _marked(paragraphs(docs), model.markers)
     # The few marked lines are stored, so that no later step is planned into the scan of all texts.
     scored = model.scored(stored(marked, "licences"))
     likely, any_licence = (F.col("family") != NONE) & (F.col("probability") > model.threshold), F.col("any_licence") > model.any_threshold

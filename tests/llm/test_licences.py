@@ -51,3 +51,13 @@ def test_no_rows_and_nulls(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, family string")
     assert licences.licence_notices(docs.limit(0)).count() == 0
     assert [(r.doc_id, r.family) for r in licences.licence_notices(docs).collect()] == [(None, "All-Rights-Reserved")]
+
+
+def test_every_paragraph_counts_for_the_marker_words(spark):
+    # Of 12,000 made-up lines, a bit less than one in a hundred holds each rare word, and a bit more each usual one.
+    rare, usual = ["sublicense", "merge", "waived", "extent", "creative"], ["obtaining", "distribute", "attribution", "copyright"]
+    lines = [word for words_, n in ((rare, 117), (usual, 124)) for word in words_ for _ in range(n)]
+    lines += ["so"] * (12_000 - len(lines))
+    docs = spark.createDataFrame([(k, f"{word} it goes on") for k, word in enumerate(lines)], "doc_id long, text string")
+    markers = licences.train_licences(docs).markers
+    assert set(rare) <= set(markers) and not set(usual) & set(markers)
