@@ -110,6 +110,19 @@ def test_events_match_intervals_of_any_length(spark):
     assert len(want) > 100
 
 
+def test_overlaps_are_counted_where_the_shifts_were_dealt(spark):
+    from patrolstat.operators.intervals import overlap_counts
+
+    # Made-up shifts of ten hours, one every six, over two years: each overlaps the one before and after.
+    at = "timestamp'2015-01-01 00:00:00' + make_interval(0, 0, 0, 0, int(id) * 6"
+    shifts = spark.range(3000).selectExpr("id DIV 3000 AS officer", f"{at}) AS start", f"{at} + 10) AS end")
+    counts = overlap_counts(shifts, "officer", "start", "end", tasks=5)
+    assert {(r.n_overlapping, r["count"]) for r in counts.groupBy("n_overlapping").count().collect()} == {(1, 2), (2, 2998)}
+    # The rows are dealt out once (the plan names that twice and reuses it), then only totals and results.
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2 and plan.count("Exchange hashpartitioning") <= 5
+
+
 def test_feature_export_keeps_text_as_stored(spark, small_dir):
     exported = w.officer_feature_export(spark, small_dir)
     features = w.officer_features_of(w.Tables(spark, small_dir))
