@@ -110,6 +110,15 @@ def test_events_match_intervals_of_any_length(spark):
     assert len(want) > 100
 
 
+def test_night_shifts_are_seldom_filed_twice(spark):
+    from patrolstat.operators.intervals import _filed
+
+    # A year of made-up shifts from 20:00 to 04:00.
+    night = "timestamp'2015-01-01 20:00:00' + make_interval(0, 0, 0, int(id)"
+    shifts = spark.range(365).selectExpr(f"{night}) AS start", f"{night}, 8) AS end")
+    assert 365 <= _filed(shifts, "start", "end", 4).count() < 400
+
+
 def test_overlaps_are_counted_where_the_shifts_were_dealt(spark):
     from patrolstat.operators.intervals import overlap_counts
 
