@@ -33,7 +33,7 @@ from patrolstat.plans.geography import district_area_sqmi_of
 from patrolstat.plans.quality import ATTENDANCE_INGEST_SQL, clean_allegation_links, clean_attendance
 from patrolstat.plans.staffing import DISTRICT_TYPE
 from patrolstat.plans.workload import unit_yearly_hours_of
-from patrolstat.session import fresh_path
+from patrolstat.session import fresh_path, task_count
 from patrolstat.sources.tables import Tables
 
 HOUR = int(MICROS_PER_HOUR)
@@ -41,7 +41,8 @@ HOUR = int(MICROS_PER_HOUR)
 
 def attended_shifts_of(t: Tables) -> DataFrame:
     """Clean shifts present for duty that last some time."""
-    return clean_attendance(t.attendance)[0].where("present_for_duty AND hours > 0")
+    rows = t.attendance.repartition(task_count(t.attendance), "officer_id", "start_timestamp")
+    return clean_attendance(rows)[0].where("present_for_duty AND hours > 0")
 
 
 _SHIFTS_SQL = f"SELECT * FROM ({ATTENDANCE_INGEST_SQL}) WHERE present_for_duty AND hours > 0"
@@ -51,7 +52,13 @@ _SHIFTS_SQL = f"SELECT * FROM ({ATTENDANCE_INGEST_SQL}) WHERE present_for_duty A
 
 def duty_periods_of(t: Tables) -> DataFrame:
     merged = merged_intervals(
-        attended_shifts_of(t), ["officer_id"], "start_timestamp", "end_timestamp", n_shifts=F.lit(1), shift_hours=F.col("hours")
+        attended_shifts_of(t),
+        ["officer_id"],
+        "start_timestamp",
+        "end_timestamp",
+        tasks=task_count(t.attendance),
+        n_shifts=F.lit(1),
+        shift_hours=F.col("hours"),
     )
     return merged.select(
         "officer_id",
@@ -138,10 +145,12 @@ def unit_daily_strength_job(spark: SparkSession, data_dir: str) -> DataFrame:
     days.  Arrivals and departures are added up per instant: an officer leaves at
     the end of a shift, so one who takes over then adds nothing to the peak.
     """
-    shifts = attended_shifts_of(Tables(spark, data_dir))
-    present = merged_intervals(shifts, ["unit", "officer_id"], "start_timestamp", "end_timestamp")
+    t = Tables(spark, data_dir)
+    tasks = task_count(t.attendance)
+    present = merged_intervals(attended_shifts_of(t), ["unit", "officer_id"], "start_timestamp", "end_timestamp", tasks=tasks)
     last = local_date(F.timestamp_micros(F.unix_micros("end_timestamp") - 1))
-    days = present.select("*", F.explode(F.sequence(local_date("start_timestamp"), last)).alias("local_date"))
+    dates = F.explode(F.sequence(local_date("start_timestamp"), last)).alias("local_date")
+    days = present.select("unit", "start_timestamp", "end_timestamp", dates).repartition(tasks, "unit", "local_date")
     days = days.withColumns({"midnight": local_midnight("local_date"), "next": local_midnight(F.date_add("local_date", 1))})
     steps = F.array(
         F.struct(F.col("midnight").alias("at"), F.lit(0).alias("change")),

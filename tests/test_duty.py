@@ -188,3 +188,17 @@ def test_poisson_tail(spark):
         terms = [math.exp(i * math.log(m) - m - math.lgamma(i + 1)) if m else float(i == 0) for i in range(4000)]
         want = math.fsum(terms[k:]) if k > m else 1 - math.fsum(terms[:k])
         assert p == pytest.approx(want, rel=1e-9, abs=1e-300), (k, m)
+
+
+def test_merging_is_shared_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    from patrolstat import session
+    from patrolstat.operators.intervals import merged_intervals
+
+    # Made-up shifts that touch: one period an officer.
+    at = "timestamp'2015-01-01 00:00:00' + make_interval(0, 0, 0, 0, int(id % 10) * 8"
+    shifts = spark.range(400).selectExpr("id DIV 10 AS officer", f"{at}) AS start", f"{at} + 8) AS end")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    assert session.task_count(shifts) == 9
+    merged = merged_intervals(shifts, ["officer"], "start", "end", tasks=session.task_count(shifts))
+    rows = merged.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 40 and len({r.task for r in rows}) > 4
