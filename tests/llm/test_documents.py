@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -97,6 +99,29 @@ def test_repeated_text_matches_every_window(docs, texts, group_segments):
     assert {r.doc_id: (len(r.removed), bytes(r.kept)) for r in rows} == {3 * k + 1: x for k, x in enumerate(want)}
 
 
+def test_repeated_text_in_long_texts(spark):
+    passage = " ".join(words(21, 120_000))
+    rows = [(1, f"1{passage}2"), (2, f"345{passage}678"), (3, passage[100_000:500_000])]
+    got = {r.doc_id: r for r in repeated_text.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(passage) > 2 * repeated_text.PIECE
+    assert {k: [(x.start, x.stop) for x in r.removed] for k, r in got.items()} == {1: [(1, 1 + len(passage))], 2: [(3, 3 + len(passage))], 3: [(0, 400_000)]}
+    assert [bytes(got[k].kept) for k in (1, 2, 3)] == [b"12", b"345678", b""]
+
+
+@pytest.mark.parametrize("lengths", [[3_000_000], [3000] * 1000])
+def test_memory_for_repeated_text_is_bounded(lengths):
+    text = " ".join(words(22, 600_000))
+    batch = pa.RecordBatch.from_pydict({"id": [*range(len(lengths))], "mark": [0] * len(lengths), "text": [text[k : k + n] for k, n in enumerate(lengths)]})
+    tracemalloc.start()
+    try:
+        found = sum(sum(out.column("n").to_pylist()) for out in repeated_text._segmented(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == sum(n - repeated_text.WINDOW + 1 for n in lengths)
+    assert peak < 64 << 20
+
+
 def test_packing_returns_every_token_once(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
