Daily strength: shuffle shifts by unit and week once

Symptom: unit_daily_strength_job shuffled its shifts four times: to find repeated rows, by officer and day, by officer, and by unit and day.
Evidence: on 13.1 million shifts (0.07 GB) it wrote and read 820 MB of shuffle data, 593 MB of it after repeated rows were gone.
Fix: shifts are dealt out by unit and week after repeated rows are dropped; merging, cutting at midnight and counting all happen there, in tasks with a third of the usual rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1625 -> 1168 s, shuffle 9.15 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8754 -> 6730 s, shuffle 60.64 -> 32.47 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.17 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1501 -> 1219 s, shuffle 8.29 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -145,7 +145,13 @@ def overlap_counts(
 
 
 def merged_intervals(
-    intervals: DataFrame, keys: Sequence[str], start: str, end: str, tasks: int | None = None, **totals: Column
+    intervals: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    tasks: int | None = None,
+    dealt_by: Sequence[str] = (),
+    **totals: Column,
 ) -> DataFrame:
     """Join intervals of equal ``keys`` that overlap or touch, directly or through others, into one.
 
@@ -157,14 +163,18 @@ def merged_intervals(
     are separate stretches, few however many rows it had, so that the second
     merge, over all days of a key, stays small for the busiest key too.
     ``tasks`` is the number of tasks to deal the rows to.
+
+    Where some of the keys are a period of time, no key has many rows.  With these
+    in ``dealt_by``, rows are dealt out once, by them alone, and merged right there.
+    The result stays dealt like that, for later steps on the same keys.
     """
     keys = list(keys)
     valid = intervals.where(F.col(start) <= F.col(end)).dropna(subset=keys)
     rows = valid.select(*keys, start, end, *[value.alias(name) for name, value in totals.items()])
-    for group in ([*keys, "__bucket"], keys):
+    for group in [keys] if dealt_by else [[*keys, "__bucket"], keys]:
         order = Window.partitionBy(*group).orderBy(start, end)
         reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-        rows = _dealt(rows.withColumn("__bucket", _bucket(start, DAY_MICROS)), tasks, *group)
+        rows = _dealt(rows.withColumn("__bucket", _bucket(start, DAY_MICROS)), tasks, *(dealt_by or group))
         rows = rows.withColumn("__new", (F.col(start) > reached).cast("int"))
         rows = rows.withColumn("__part", F.coalesce(F.sum("__new").over(order), F.lit(0)))
         sums = [F.sum(name).alias(name) for name in totals]

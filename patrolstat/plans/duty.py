@@ -141,33 +141,39 @@ def duty_hour_complaint_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_daily_strength_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest, most and mean officers on duty at once, for each unit and day of the city.
 
-    Stretches on duty are cut at midnight, so a busy unit is spread over its
-    days.  Arrivals and departures are added up per instant: an officer leaves at
-    the end of a shift, so one who takes over then adds nothing to the peak.
+    Shifts are dealt out by unit and week, which spreads a busy unit over its
+    weeks; all else is done there.  A shift that reaches into another week goes
+    to both, and each takes its own days from it.  Arrivals and departures are
+    added up per instant: an officer leaves at the end of a shift, so one who takes
+    over then adds nothing to the peak.
     """
     t = Tables(spark, data_dir)
-    tasks = task_count(t.attendance)
-    present = merged_intervals(attended_shifts_of(t), ["unit", "officer_id"], "start_timestamp", "end_timestamp", tasks=tasks)
+    # A task both merges shifts and counts officers, so it gets a third of the usual rows.
+    tasks = 3 * task_count(t.attendance)
+    place = ["unit", "week"]
     last = local_date(F.timestamp_micros(F.unix_micros("end_timestamp") - 1))
-    dates = F.explode(F.sequence(local_date("start_timestamp"), last)).alias("local_date")
-    days = present.select("unit", "start_timestamp", "end_timestamp", dates).repartition(tasks, "unit", "local_date")
+    weeks = F.sequence(F.trunc(local_date("start_timestamp"), "week"), last, F.expr("INTERVAL 7 DAYS"))
+    shifts = attended_shifts_of(t).select("unit", "officer_id", "start_timestamp", "end_timestamp", F.explode(weeks).alias("week"))
+    present = merged_intervals(shifts, [*place, "officer_id"], "start_timestamp", "end_timestamp", tasks=tasks, dealt_by=place)
+    dates = F.sequence(F.greatest("week", local_date("start_timestamp")), F.least(F.date_add("week", 6), last))
+    days = present.select(*place, "start_timestamp", "end_timestamp", F.explode(dates).alias("local_date"))
     days = days.withColumns({"midnight": local_midnight("local_date"), "next": local_midnight(F.date_add("local_date", 1))})
     steps = F.array(
         F.struct(F.col("midnight").alias("at"), F.lit(0).alias("change")),
         F.struct(F.greatest("midnight", "start_timestamp").alias("at"), F.lit(1).alias("change")),
         F.struct(F.least("next", "end_timestamp").alias("at"), F.lit(-1).alias("change")),
     )
-    changes = days.select("unit", "local_date", "next", F.inline(steps)).where("at < next")
-    changes = changes.groupBy("unit", "local_date", "next", "at").agg(F.sum("change").alias("change"))
-    day = Window.partitionBy("unit", "local_date").orderBy("at")
+    changes = days.select(*place, "local_date", "next", F.inline(steps)).where("at < next")
+    changes = changes.groupBy(*place, "local_date", "next", "at").agg(F.sum("change").alias("change"))
+    day = Window.partitionBy(*place, "local_date").orderBy("at")
     steps = changes.withColumns({"n": F.sum("change").over(day), "until": F.coalesce(F.lead("at").over(day), "next")})
     lasts = F.unix_micros("until") - F.unix_micros("at")
-    return steps.groupBy("unit", "local_date").agg(
+    return steps.groupBy(*place, "local_date").agg(
         F.min("n").alias("min_officers"),
         F.max("n").alias("max_officers"),
         F.max_by("at", F.struct("n", -F.unix_micros("at"))).alias("peak_start"),
         (F.sum(F.col("n") * lasts) / F.sum(lasts)).alias("mean_officers"),
-    )
+    ).drop("week")
 
 
 # ------------------------------------------------------------ density as observed by day

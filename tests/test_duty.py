@@ -147,6 +147,17 @@ def test_two_officers_in_turn(spark, tmp_path):
     assert (row.min_officers, row.max_officers, at(row.s * 10**6).hour, row.mean_officers) == (0, 1, 11, pytest.approx(2 / 3))
 
 
+def test_daily_strength_over_a_change_of_week(spark, tmp_path):
+    """10 May 2015 was a Sunday.  A row without an officer and a repeated row, both made up, change nothing."""
+    shifts = [(1, "001", "2015-05-09 12:00:00", "2015-05-12 12:00:00"), *[(1, "001", "2015-05-10 20:00:00", "2015-05-11 20:00:00")] * 2]
+    shifts.append((None, "001", "2015-05-10 12:00:00", "2015-05-20 20:00:00"))
+    days = duty.unit_daily_strength_job(spark, write_tables(spark, tmp_path, shifts))
+    # One exchange finds repeated rows, the other brings together what a unit has in a week.
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    got = {r.local_date.day: (r.min_officers, r.max_officers, r.mean_officers) for r in days.collect()}
+    assert got == {9: (0, 1, pytest.approx(17 / 24)), 10: (1, 1, 1.0), 11: (1, 1, 1.0), 12: (0, 1, pytest.approx(7 / 24))}
+
+
 def test_presence_range_matches_a_plain_version(spark, mid_dir):
     shifts = quality.clean_attendance(read_table(spark, mid_dir, "attendance"))[0].where("present_for_duty and hours is not null")
     daily, days = Counter(), set()
