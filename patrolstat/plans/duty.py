@@ -33,7 +33,7 @@ from patrolstat.plans.geography import district_area_sqmi_of
 from patrolstat.plans.quality import ATTENDANCE_INGEST_SQL, clean_allegation_links, clean_attendance
 from patrolstat.plans.staffing import DISTRICT_TYPE
 from patrolstat.plans.workload import unit_yearly_hours_of
-from patrolstat.session import fresh_path, task_count
+from patrolstat.session import fresh_path, stored, task_count
 from patrolstat.sources.tables import Tables
 
 HOUR = int(MICROS_PER_HOUR)
@@ -226,6 +226,8 @@ def duty_adjusted_complaints_job(spark: SparkSession, data_dir: str) -> DataFram
     """
     t = Tables(spark, data_dir)
     shifts = attended_shifts_of(t).select("officer_id", "unit", "start_year", "start_timestamp", "end_timestamp", "hours")
+    # Both the hours and the complaints are counted from these; repeated rows are looked for once.
+    shifts = stored(shifts, "attended_shifts")
     cell = ["unit", "start_year"]
     met = events_in_intervals(named_complaints_of(t), shifts, "officer_id", "incident_date", "start_timestamp", "end_timestamp")
     cases = met.select("officer_id", *cell, "crid").distinct().groupBy("officer_id", *cell).agg(F.count("*").alias("n"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patrolstat.functions.poisson import poisson_tail
+from patrolstat.operators.intervals import events_in_intervals
 from patrolstat.plans import duty, quality
 from patrolstat.plans.geography import district_area_sqmi
 from patrolstat.sources.tables import SCHEMAS, Tables, read_table
@@ -192,6 +193,23 @@ def test_expected_complaints_follow_hours(spark, tmp_path):
     assert got == {1: (3.0, 1, 2.25, pytest.approx(4 / 9)), 2: (1.0, 2, 0.75, pytest.approx(8 / 3)), 3: (1.0, 1, 1.0, 1.0)}
 
 
+def test_hours_and_complaints_are_counted_from_one_clean_table(spark, tmp_path, monkeypatch):
+    """Made-up rows: a repeated shift, one without an officer, and one of long ago."""
+    tables = []
+
+    def join(events, intervals, *columns):
+        tables.append(intervals)
+        return events_in_intervals(events, intervals, *columns)
+
+    monkeypatch.setattr(duty, "events_in_intervals", join)
+    shifts = [*[(1, "001", "2015-05-05 06:00:00", "2015-05-05 09:00:00")] * 2, (None, "001", "2015-05-05 06:00:00", "2015-05-05 07:00:00")]
+    shifts.append((2, "002", "1850-05-05 06:00:00", "1850-05-05 08:00:00"))
+    folder = write_tables(spark, tmp_path, shifts, [("a", "2015-05-05 06:10:00")], [("a", 1), ("a", None)])
+    got = {r.officer_id: (r.duty_hours, r.observed, r.expected) for r in duty.duty_adjusted_complaints_job(spark, folder).collect()}
+    assert got == {1: (3.0, 1, 0.75), None: (1.0, 0, 0.25), 2: (2.0, 0, 0.0)}
+    assert ["Exchange" in table._jdf.queryExecution().executedPlan().toString() for table in tables] == [False]
+
+
 def test_poisson_tail(spark):
     cases = [(k, m) for k in (0, 1, 2, 3, 10, 40, 200, 1000) for m in (0.0, 1e-9, 0.3, 2.0, 3.0, 39.5, 180.0, 1000.0)]
     got = spark.createDataFrame(cases, "k long, m double").select("k", "m", poisson_tail("k", "m").alias("p")).collect()
