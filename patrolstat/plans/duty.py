@@ -123,7 +123,8 @@ def duty_hour_complaint_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     of a named officer that was under way.
     """
     t = Tables(spark, data_dir)
-    shifts = attended_shifts_of(t).select("officer_id", "unit", "start_timestamp", "end_timestamp")
+    # Both the hours and the complaints are counted from these; repeated rows are looked for once.
+    shifts = stored(attended_shifts_of(t).select("officer_id", "unit", "start_timestamp", "end_timestamp"), "attended_shifts")
     a, b = F.unix_micros("start_timestamp"), F.unix_micros("end_timestamp")
     parts = shifts.select("unit", a.alias("a"), b.alias("b"), F.explode(F.sequence(F.floor(a / HOUR), F.floor((b - 1) / HOUR))).alias("h"))
     worked = F.least(F.col("b"), (F.col("h") + 1) * HOUR) - F.greatest(F.col("a"), F.col("h") * HOUR)

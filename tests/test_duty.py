@@ -207,7 +207,9 @@ def test_hours_and_complaints_are_counted_from_one_clean_table(spark, tmp_path,
     folder = write_tables(spark, tmp_path, shifts, [("a", "2015-05-05 06:10:00")], [("a", 1), ("a", None)])
     got = {r.officer_id: (r.duty_hours, r.observed, r.expected) for r in duty.duty_adjusted_complaints_job(spark, folder).collect()}
     assert got == {1: (3.0, 1, 0.75), None: (1.0, 0, 0.25), 2: (2.0, 0, 0.0)}
-    assert ["Exchange" in table._jdf.queryExecution().executedPlan().toString() for table in tables] == [False]
+    rates = {(r.weekday, r.hour): (r.duty_hours, r.n_complaints) for r in duty.duty_hour_complaint_rate(spark, folder).where("unit = '001'").collect()}
+    assert rates == {(2, 1): (2.0, 1), (2, 2): (1.0, 0), (2, 3): (1.0, 0)}
+    assert ["Exchange" in table._jdf.queryExecution().executedPlan().toString() for table in tables] == [False, False]
 
 
 def test_poisson_tail(spark):
